@@ -2,16 +2,16 @@
 
 The stage keeps its state as append-only, day-partitioned Parquet folders under one root:
 
-* ``seed/``                     the ledger as it was before the first processed day
-* ``new_ips/run_date=D/``       IPs first seen on D (written every day, empty when none)
-* ``master/run_date=D/``        the same IPs appended to the master list
-* ``sightings/run_date=D/``     repeated IPs of D with their occurrences (counter increments)
-* ``done/run_date=D/``          written last: D is complete
-
-Processing D reads only the master partitions of earlier days, so re-running D rewrites its own
-partitions with the same rows (a no-op), a stopped run resumes at the first day without a ``done``
-marker, and no folder is ever overwritten while it is being read. Counters are the seed counter plus
-the sum of sightings: an upsert without rewriting the table.
+* ``seed/``                 the ledger as it was before the first processed day
+* ``inputs/run_date=D/``    R(D): the day's suspicious-sender IPs with their (account, sender) pairs
+* ``days/run_date=D/``      one row per IP of R(D): ``is_new`` and, for repeats, ``occurrences``
+
+A day's folder is written by one job; its committed ``_SUCCESS`` marks the day done. The day's
+new-IP list is its ``is_new`` rows (the folder exists even when there are none), the master list is
+the seed plus every ``is_new`` row, and a counter is the seed counter plus the occurrences of its
+repeats: an upsert without rewriting any table. Processing D reads only days before D, so re-running
+D rewrites its own folder with the same rows (a no-op), a stopped run resumes at the first day
+without a marker, and no folder is ever overwritten while it is being read.
 """
 
 from __future__ import annotations
@@ -66,6 +66,8 @@ def ip_master_after(spark: SparkSession, tables_dir: str) -> DataFrame:
 class LedgerStore:
     """Day-partitioned ledger state under ``root`` (see the module docstring)."""
 
+    DAY_SCHEMA = "ip string, is_new boolean, occurrences bigint, run_date date"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -74,55 +76,57 @@ class LedgerStore:
         base = os.path.join(self.root, table)
         return base if day is None else os.path.join(base, f"run_date={day.isoformat()}")
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         path = self._path(table)
-        if not os.path.isdir(path) and "://" not in path:
+        if not self._exists(path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", path).parquet(path)
 
     def seed(self, ledger_table: DataFrame) -> None:
         """Store the starting ledger once; later calls keep the stored seed."""
-        if not self._exists(self._path("seed")):
+        if not self._exists(os.path.join(self._path("seed"), "_SUCCESS")):
             (ledger_table.select("ip", "first_run", "known_count")
-             .write.mode("errorifexists").parquet(self._path("seed")))
+             .write.mode("overwrite").parquet(self._path("seed")))
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+    def is_done(self, day: dt.date) -> bool:
+        return self._exists(os.path.join(self._path("days", day), "_SUCCESS"))
 
-    def done_days(self) -> set[dt.date]:
-        return {r.run_date for r in self._read("done", "marker int, run_date date")
-                .select("run_date").distinct().collect()}
+    def days(self) -> DataFrame:
+        return self._read("days", self.DAY_SCHEMA)
 
     def master_before(self, day: dt.date) -> DataFrame:
         seed = self.spark.read.parquet(self._path("seed")).select("ip")
-        appended = self._read("master", "ip string, run_date date").where(F.col("run_date") < day)
+        appended = self.days().where((F.col("run_date") < F.lit(day)) & F.col("is_new"))
         return seed.unionByName(appended.select("ip"))
 
     def process_day(self, day: dt.date, day_ips: DataFrame) -> None:
-        """One run day: ``day_ips`` is (ip, pairs) of R(day)."""
-        master = self.master_before(day)
-        new = day_ips.join(master, "ip", "left_anti").select("ip")
-        repeated = (day_ips.join(master.distinct(), "ip", "left_semi")
-                    .select("ip", (F.col("pairs") + 1).alias("occurrences")))
-        new.write.mode("overwrite").parquet(self._path("new_ips", day))
-        (self.spark.read.parquet(self._path("new_ips", day))
-         .write.mode("overwrite").parquet(self._path("master", day)))
-        repeated.write.mode("overwrite").parquet(self._path("sightings", day))
-        self.spark.createDataFrame([(1,)], "marker int").write.mode("overwrite").parquet(
-            self._path("done", day))
+        """One run day in one job: ``day_ips`` is (ip, pairs) of R(day)."""
+        seen = self.master_before(day).distinct().select("ip", F.lit(True).alias("seen"))
+        tagged = (day_ips.join(seen, "ip", "left")
+                  .select("ip", F.col("seen").isNull().alias("is_new"),
+                          F.when(F.col("seen").isNotNull(), F.col("pairs") + 1).alias("occurrences")))
+        tagged.write.mode("overwrite").parquet(self._path("days", day))
+
+    def new_ips(self) -> DataFrame:
+        """Every processed day's new-IP list."""
+        return self.days().where("is_new").select("run_date", "ip")
 
     def state(self) -> DataFrame:
         """Master list with first run, counter and number of repeat days."""
         seed = self.spark.read.parquet(self._path("seed"))
+        days = self.days()
         master = (seed.select("ip", "first_run")
-                  .unionByName(self._read("master", "ip string, run_date date")
+                  .unionByName(days.where("is_new")
                                .select("ip", F.col("run_date").alias("first_run"))))
-        sightings = (self._read("sightings", "ip string, occurrences bigint, run_date date")
-                     .groupBy("ip").agg(F.sum("occurrences").alias("added"),
-                                        F.count(F.lit(1)).alias("runs_seen")))
+        sightings = (days.where(~F.col("is_new")).groupBy("ip")
+                     .agg(F.sum("occurrences").alias("added"),
+                          F.count(F.lit(1)).alias("runs_seen")))
         zero = F.lit(0).cast("bigint")
         return (master.join(seed.select("ip", "known_count"), "ip", "left")
                 .join(sightings, "ip", "left")
@@ -131,25 +135,26 @@ class LedgerStore:
                         .alias("known_count"),
                         F.coalesce("runs_seen", zero).alias("runs_seen")))
 
-    def new_ips(self) -> DataFrame:
-        return self._read("new_ips", "ip string, run_date date").select("run_date", "ip")
-
 
 def run_ledger_stage(spark: SparkSession, suspects: DataFrame, ledger_table: DataFrame,
                      root: str, until: dt.date | None = None) -> LedgerStore:
     """Replay run days in date order (up to ``until``), resuming after the last finished day.
 
-    The day list is the distinct run dates of the suspect list: one small row per day.
+    The run-day IP lists are computed once and stored day-partitioned under ``inputs/``, so each day
+    reads only its own partition and a resumed run does not recompute detection. The day list is
+    one small row per day.
     """
     store = LedgerStore(spark, root)
     store.seed(ledger_table)
-    r = ledger.run_ips(suspects)
+    inputs = store._path("inputs")
+    if not store._exists(os.path.join(inputs, "_SUCCESS")):
+        ledger.run_ips(suspects).write.mode("overwrite").partitionBy("run_date").parquet(inputs)
+    r = store._read("inputs", "ip string, pairs bigint, run_date date")
     days = sorted(row.run_date for row in r.select("run_date").distinct().collect())
-    done = store.done_days()
     for day in days:
         if until is not None and day > until:
             break
-        if day in done:
+        if store.is_done(day):
             continue
         store.process_day(day, r.where(F.col("run_date") == F.lit(day)).select("ip", "pairs"))
     return store
