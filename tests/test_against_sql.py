@@ -2,8 +2,8 @@
 
 import pytest
 
-from mailwatch.operators import detect, feeds, ledger, report
-from mailwatch.plans import detection, reporting
+from mailwatch.operators import detect, extract, feeds, ledger, report
+from mailwatch.plans import detection, extraction, reporting
 from mailwatch.plans import feeds as feed_jobs
 from mailwatch.plans import ledger as ledger_jobs
 from oracle import assert_same, duck
@@ -51,6 +51,12 @@ PAIRS = [
     (reporting.risk_share, report.RISK_SHARE_SQL),
     (reporting.geo_grid, report.GEO_GRID_SQL),
     (reporting.archive_dedup, report.ARCHIVE_DEDUP_SQL),
+    (extraction.extract_rows, extract.EXTRACT_ROWS_SQL),
+    (extraction.extract_quality, extract.EXTRACT_QUALITY_SQL),
+    (extraction.account_key_parse, extract.ACCOUNT_KEY_PARSE_SQL),
+    (extraction.send_time_parse, extract.SEND_TIME_PARSE_SQL),
+    (extraction.html_text, extract.HTML_TEXT_SQL),
+    (extraction.email_extract, extract.EMAIL_EXTRACT_SQL),
 ]
 
 
@@ -67,3 +73,15 @@ def test_same_rows_on_odd_tables(spark, odd_dir, odd_con, job, sql):
 def test_ledger_stage_matches_one_pass(spark, sf_small):
     con = duck(sf_small)
     assert_same(ledger_jobs.ip_ledger_update(spark, sf_small), con, ledger.IP_LEDGER_UPDATE_SQL)
+
+
+def test_html_roundtrip_law(spark, odd_dir):
+    """Rendered and re-extracted deliveries equal the clean rows, ends trimmed, NULL as ''."""
+    got = {r.record_id: r for r in extraction.html_roundtrip(spark, odd_dir).collect()}
+    clean = detection.delivery_clean(spark, odd_dir).collect()
+    assert len(got) == len(clean)
+    for c in clean:
+        r = got[c.record_id]
+        assert (r.event, r.sender, r.sender_ip, r.recipient, r.send_time, r.result) == (
+            c.event, c.sender, (c.sender_ip or "").strip(), c.recipient,
+            (c.send_time or "").strip() or None, (c.result or "").strip())
