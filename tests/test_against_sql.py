@@ -2,9 +2,10 @@
 
 import pytest
 
-from mailwatch.operators import detect, extract, feeds, ledger, report
+from mailwatch.operators import detect, extract, feeds, insights, ledger, report
 from mailwatch.plans import detection, extraction, reporting
 from mailwatch.plans import feeds as feed_jobs
+from mailwatch.plans import insights as insight_jobs
 from mailwatch.plans import ledger as ledger_jobs
 from oracle import assert_same, duck
 
@@ -57,6 +58,10 @@ PAIRS = [
     (extraction.send_time_parse, extract.SEND_TIME_PARSE_SQL),
     (extraction.html_text, extract.HTML_TEXT_SQL),
     (extraction.email_extract, extract.EMAIL_EXTRACT_SQL),
+    (insight_jobs.shared_source_ips, insights.SHARED_SOURCE_IPS_SQL),
+    (insight_jobs.daily_detection_trend, insights.DAILY_DETECTION_TREND_SQL),
+    (insight_jobs.sender_threat_exposure, insights.SENDER_THREAT_EXPOSURE_SQL),
+    (insight_jobs.sender_sessions, insights.SENDER_SESSIONS_SQL),
 ]
 
 
