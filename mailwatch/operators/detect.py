@@ -36,25 +36,28 @@ class DetectRules:
 DEFAULT_RULES = DetectRules()
 
 
-def delivery_clean(records: DataFrame, suffix: str = SENDER_SUFFIX) -> DataFrame:
+def delivery_clean(records: DataFrame, suffix: str = SENDER_SUFFIX, extra=()) -> DataFrame:
     """Valid, de-duplicated deliveries from the record stream.
 
     The event is trimmed and lower-cased and must be success or error; the sender is the first
     hosted-account address in the sender text and the recipient the first general address (rows
     without either are dropped); redelivered copies of a record collapse to one row. Filters run
     before the de-duplication shuffle, which is keyed by ``record_id`` and so spreads evenly.
+    ``extra`` names further record columns to carry along (copies agree on every column).
     """
     event = F.lower(F.trim(F.col("event")))
     sender = first_match(F.col("sender"), sender_pattern(suffix))
     recipient = first_match(F.col("recipient"), ADDRESS_PATTERN)
     return (records
             .select("record_id", "account_key", event.alias("event"), sender.alias("sender"),
-                    "sender_ip", recipient.alias("recipient"), "send_time", "event_ts", "result")
+                    "sender_ip", recipient.alias("recipient"), "send_time", "event_ts", "result",
+                    *extra)
             .where(F.col("event").isin("success", "error")
                    & F.col("sender").isNotNull() & F.col("recipient").isNotNull())
             .dropDuplicates(["record_id"])
             .select("record_id", "account_key", F.to_date("event_ts").alias("run_date"), "event",
-                    "sender", "sender_ip", "recipient", "send_time", "event_ts", "result"))
+                    "sender", "sender_ip", "recipient", "send_time", "event_ts", "result",
+                    *extra))
 
 
 def _error_rate_raw() -> Column:
@@ -223,7 +226,7 @@ def first_account_ips(deliveries: DataFrame, suspicious: DataFrame, ips: DataFra
 def delivery_clean_cte(suffix: str = SENDER_SUFFIX) -> str:
     return f"""delivery_clean AS (
   SELECT record_id, account_key, CAST(timezone('UTC', event_ts) AS DATE) AS run_date, ev AS event,
-         s AS sender, sender_ip, r AS recipient, send_time, event_ts, result
+         s AS sender, sender_ip, r AS recipient, send_time, event_ts, result, ingest_ts
   FROM (SELECT *, lower(trim(event)) AS ev,
                nullif(regexp_extract(sender, {sql_lit(sender_pattern(suffix))}, 0), '') AS s,
                nullif(regexp_extract(recipient, {sql_lit(ADDRESS_PATTERN)}, 0), '') AS r,
