@@ -37,25 +37,28 @@ DELIVERY_SCHEMA = ("frag_id bigint, event string, sender string, sender_ip strin
 # --------------------------------------------------------------------------------- ingestion
 
 def ingest_logs(fragments: DataFrame, out_dir: str) -> DataFrame:
-    """Typed deliveries per (run_date, account_key, file), a quarantine and per-file checks.
+    """Typed deliveries per run (run_date, account_key), a quarantine and per-file checks.
 
-    Fragments are classified once (kept in memory and disk for the three sinks; a lost block is
-    recomputed from the files). Deliveries of a file replace that file's earlier rows.
+    A run is what a log file's name says: its export day and account. Fragments are classified
+    once (kept in memory and disk for the three sinks; a lost block is recomputed from the files).
+    Every sink is partitioned by run and rebalanced, so small runs share files and a hot account is
+    split over several writers; ingesting a run again replaces that run's rows in every sink.
     """
     spark = fragments.sparkSession
+    run_key = ["run_date", "account_key"]
     c = (extract.classified_fragments(fragments)
          .withColumn("send_ts", extract.send_ts(F.col("send_time")))
          .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         kept = c.where(F.col("reason").isNull()).select(
             "frag_id", "event", "sender", "sender_ip", "recipient", "send_time", "send_ts",
-            "result", "run_date", "account_key", "source_file")
-        write_runs(kept, os.path.join(out_dir, "deliveries"),
-                   ["run_date", "account_key", "source_file"])
+            "result", "source_file", *run_key)
+        write_runs(kept, os.path.join(out_dir, "deliveries"), run_key, balance=True)
         dropped = c.where(F.col("reason").isNotNull()).select(
-            "frag_id", "line_no", "reason", "html", "source_file")
-        write_runs(dropped, os.path.join(out_dir, "quarantine"), ["source_file"])
-        write_runs(extract.quality_counts(c), os.path.join(out_dir, "quality"), ["source_file"])
+            "frag_id", "line_no", "reason", "html", "source_file", *run_key)
+        write_runs(dropped, os.path.join(out_dir, "quarantine"), run_key, balance=True)
+        quality = extract.quality_counts(c, ("source_file", *run_key))
+        write_runs(quality, os.path.join(out_dir, "quality"), run_key, balance=True)
     finally:
         c.unpersist()
     return spark.read.schema(DELIVERY_SCHEMA).parquet(os.path.join(out_dir, "deliveries"))
@@ -133,13 +136,14 @@ def late_day_reprocess(spark: SparkSession, tables_dir: str,
         return detect.sender_verdicts(detect.delivery_clean(recs))
 
     if not is_done(spark, store):
-        write_runs(verdicts(records.where(F.col("ingest_ts") < cut)), store, ["run_date"])
+        write_runs(verdicts(records.where(F.col("ingest_ts") < cut)), store, ["run_date"],
+                   balance=True)
         mark_done(spark, store)
     clean = detect.delivery_clean(records, extra=("ingest_ts",))
     affected = (clean.where((F.col("ingest_ts") >= cut) & (F.col("event_ts") < cut))
                 .select("run_date").distinct())
     redo = detect.sender_verdicts(clean.join(affected, "run_date", "left_semi").drop("ingest_ts"))
-    write_runs(redo, store, ["run_date"])
+    write_runs(redo, store, ["run_date"], balance=True)
     result = spark.read.parquet(store).join(affected, "run_date", "left_semi")
     return (result.where(F.size("reasons") > 0)
             .select("account_key", "run_date", "sender", "total_sends", "bulk_total", "reasons",
@@ -242,7 +246,7 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
     def clean_stage():
         records = read_table(spark, tables_dir, DELIVERY_RECORDS)
         n_in = _gate(records, ["record_id", "event", "sender", "recipient", "event_ts"], "clean")
-        write_runs(detect.delivery_clean(records), clean_path, ["run_date"], cluster=False)
+        write_runs(detect.delivery_clean(records), clean_path, ["run_date"], balance=True)
         return n_in, spark.read.parquet(clean_path).count()
 
     def detect_stage():
@@ -250,7 +254,7 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
         n_in = _gate(clean, ["account_key", "run_date", "sender", "sender_ip"], "detect")
         suspects = detect.suspect_ip_list(detect.suspicious_senders(clean),
                                           detect.sender_ips(clean))
-        write_runs(suspects, suspects_path, ["run_date"])
+        write_runs(suspects, suspects_path, ["run_date"], balance=True)
         return n_in, spark.read.parquet(suspects_path).count()
 
     ledger_root = os.path.join(out_dir, "ledger")

@@ -37,15 +37,24 @@ def is_done(spark: SparkSession, path: str) -> bool:
 
 
 def write_runs(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-               cluster: bool = True, **options) -> None:
+               cluster: bool = True, balance: bool = False, **options) -> None:
     """Write ``df`` partitioned by run columns, replacing only the runs it contains.
 
-    With ``cluster`` the rows are first hash-clustered by the partition columns, so each run folder
-    gets one file instead of one per task: right for outputs whose runs are small (one log file,
-    one document, one day's verdicts). Bulk outputs such as a whole day of deliveries pass
-    ``cluster=False`` and are written by all tasks in parallel.
+    Three layouts:
+
+    * ``cluster`` (default): rows hash-clustered by the run columns, one file per run. Right for
+      outputs that are one bounded document or report per run.
+    * ``balance``: a ``rebalance`` by the run columns. Adaptive execution coalesces small runs into
+      shared tasks and splits a run that holds a large share of all rows over several tasks (and
+      files), so a hot account never lands in one writer task. Right for bulk tables.
+    * neither: rows written by the tasks that hold them.
     """
-    data = df.repartition(*partition_by) if cluster else df
+    if balance:
+        data = df.hint("rebalance", *partition_by)
+    elif cluster:
+        data = df.repartition(*partition_by)
+    else:
+        data = df
     writer = (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by).format(fmt))
     for key, value in options.items():
