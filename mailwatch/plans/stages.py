@@ -90,13 +90,21 @@ COMPROMISE_COLUMNS = ["run_date", "account_key", "sender", "total_sends", "uniqu
 
 def compromise_detection(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Detection over the HTML logs: one suspicious-accounts document per run, read back."""
+    """Detection over the HTML logs: one suspicious-accounts document per run, read back.
+
+    The extracted records feed five aggregations (profile, bursts, IP lists, error lists, runs);
+    they are kept in memory and disk for the write so the HTML is parsed once.
+    """
     out_dir = out_dir or work_dir(spark, "compromise_detection")
-    rows = extract.extract_rows(log_fragments(spark, tables_dir))
+    rows = (extract.extract_rows(log_fragments(spark, tables_dir))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     key = ["run_date", "account_key"]
-    docs = documents.suspect_documents(documents.suspect_details(rows, key), rows, key)
     path = os.path.join(out_dir, "suspicious_accounts")
-    write_documents(docs, path, key)
+    try:
+        docs = documents.suspect_documents(documents.suspect_details(rows, key), rows, key)
+        write_documents(docs, path, key)
+    finally:
+        rows.unpersist()
     back = read_documents(spark, path, "run_date date, account_key string")
     return documents.parse_suspect_documents(back, key).select(*COMPROMISE_COLUMNS)
 
@@ -105,12 +113,15 @@ def suspect_doc_roundtrip(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Suspicious senders of the record stream as one document per account and day, read back."""
     out_dir = out_dir or work_dir(spark, "suspect_documents")
-    clean = clean_deliveries(spark, tables_dir)
-    details = documents.suspect_details(clean)
-    suspicious_runs = details.select(*detect.RUN_KEY).distinct()
-    docs = documents.suspect_documents(details, suspicious_runs)
+    clean = clean_deliveries(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     path = os.path.join(out_dir, "suspicious_accounts")
-    write_documents(docs, path, list(detect.RUN_KEY))
+    try:
+        details = documents.suspect_details(clean)
+        suspicious_runs = details.select(*detect.RUN_KEY).distinct()
+        docs = documents.suspect_documents(details, suspicious_runs)
+        write_documents(docs, path, list(detect.RUN_KEY))
+    finally:
+        clean.unpersist()
     back = read_documents(spark, path, "account_key string, run_date date")
     return documents.parse_suspect_documents(back).select(
         "account_key", "run_date", "sender", "total_sends", "unique_ips", "error_rate", "reasons",
