@@ -77,6 +77,35 @@ def cell_text(html: Column, header: str) -> Column:
     return F.when(div.isNotNull(), element_text(F.regexp_extract(div, DIV_BLOCK, 1)))
 
 
+# Any cell with a ``headers`` attribute: group 1 the attribute value, group 2 the cell body.
+ANY_CELL = r'(?is)<td\b[^>]*?\sheaders\s*=\s*"([^"]*)"[^>]*>(.*?)</td\s*>'
+
+
+def row_cells(html: Column) -> Column:
+    """All cells of a row fragment that carry ``headers``, as ``array<struct<h, b>>``.
+
+    Two scans of the fragment find every cell at once, instead of one scan per wanted header. The
+    cells are the non-overlapping matches of one cell pattern in document order.
+    """
+    heads = F.regexp_extract_all(html, F.lit(ANY_CELL), F.lit(1))
+    bodies = F.regexp_extract_all(html, F.lit(ANY_CELL), F.lit(2))
+    return F.transform(F.arrays_zip(heads, bodies),
+                       lambda c: F.struct(c.getField("0").alias("h"), c.getField("1").alias("b")))
+
+
+def cell_text_of(cells: Column, header: str) -> Column:
+    """:func:`cell_text` over cells found by :func:`row_cells`.
+
+    The first cell whose ``headers`` tokens include ``header`` (ASCII case ignored) is taken; its
+    first div gives the text, NULL without such a cell or div.
+    """
+    token = header.lower()
+    hits = F.filter(cells, lambda c: F.array_contains(F.split(F.lower(c["h"]), r"\s+"), token))
+    body = F.try_element_at(hits, F.lit(1))["b"]
+    div = F.regexp_substr(body, F.lit(DIV_BLOCK))
+    return F.when(div.isNotNull(), element_text(F.regexp_extract(div, DIV_BLOCK, 1)))
+
+
 def send_time_text(html: Column) -> Column:
     """Whole text of the first div (document order) whose text holds a send time."""
     texts = F.transform(F.regexp_extract_all(html, F.lit(DIV_BLOCK), 1), element_text)
