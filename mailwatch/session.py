@@ -18,6 +18,17 @@ JOB_CONF = {
 }
 
 
+# Defaults for cluster sessions at large scale, applied only where the setting is unset: shuffles
+# start wide (so a 100 TB shuffle is split into blocks a task can hold) and adaptive execution
+# coalesces them to the advisory size; file scans are split into blocks of the same order.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "2048",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "mailwatch",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
@@ -34,9 +45,19 @@ def build_session(master: str | None = None, app_name: str = "mailwatch",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_job_conf(spark)
+    if not (spark.sparkContext.master or "").startswith("local"):
+        apply_cluster_defaults(spark, set(conf))
     return spark
 
 
+def apply_cluster_defaults(spark: SparkSession, chosen: set[str] = frozenset()) -> None:
+    """Set the large-scale defaults that neither the caller nor the cluster configuration set."""
+    launched = spark.sparkContext.getConf()
+    for key, value in CLUSTER_DEFAULTS.items():
+        if key not in chosen and not launched.contains(key):
+            spark.conf.set(key, value)
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on (time zone above all) on an existing session."""
     for key, value in JOB_CONF.items():
