@@ -131,22 +131,58 @@ def reasons_column(rules: DetectRules = DEFAULT_RULES) -> Column:
     ))
 
 
+def sender_totals(deliveries: DataFrame, run_key=RUN_KEY) -> DataFrame:
+    """Per run and sender, in one pass: sends, distinct recipients and IPs, errors, bulk totals.
+
+    Each delivery fans out to facets (itself, its recipient, its source IP, its send time; empty
+    values are no facet) and is counted per (run, sender, facet, value), then summed per sender:
+    distinct recipients and IPs are the facet rows, ``bulk_total`` and ``bursts`` come from the
+    send-time rows counted more than once. Two hash aggregations replace a distinct-count
+    expansion, a separate burst aggregation and the join between them; the first level is keyed
+    by value, so a hot sender's recipients and addresses spread over all reducers, and partial
+    aggregation collapses its deliveries map-side.
+    """
+    keys = list(run_key) + ["sender"]
+
+    def facet(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
+    facets = F.array(facet("delivery", F.lit(None).cast("string")),
+                     facet("recipient", nonempty(F.col("recipient"))),
+                     facet("sender_ip", nonempty(F.col("sender_ip"))),
+                     facet("send_time", nonempty(F.col("send_time"))))
+    counted = (deliveries.select(*keys, "event", F.explode(facets).alias("f"))
+               .where((F.col("f.kind") == "delivery") | F.col("f.value").isNotNull())
+               .groupBy(*keys, F.col("f.kind").alias("kind"), F.col("f.value").alias("value"))
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.count_if(F.col("event") == "error").alias("errors")))
+    kind = F.col("kind")
+    burst = (kind == "send_time") & (F.col("n") > 1)
+    zero = F.lit(0).cast("bigint")
+    return counted.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(kind == "delivery", F.col("n"))), zero).alias("total_sends"),
+        F.count_if(kind == "recipient").alias("unique_recipients"),
+        F.count_if(kind == "sender_ip").alias("unique_ips"),
+        F.coalesce(F.sum(F.when(kind == "delivery", F.col("errors"))), zero).alias("total_errors"),
+        F.coalesce(F.sum(F.when(burst, F.col("n"))), zero).alias("bulk_total"),
+        F.count_if(burst).alias("bursts"))
+
+
 def sender_verdicts(deliveries: DataFrame, run_key=RUN_KEY,
                     rules: DetectRules = DEFAULT_RULES) -> DataFrame:
     """Every sender of every run with its profile, bulk total, broken rules and level.
 
-    Senders with no reason are kept (``reasons`` empty) so run summaries can count them. Profile and
-    bulk totals are both aggregates hash-partitioned on the sender key, so the join between them
-    adds no exchange of its own.
+    Senders with no reason are kept (``reasons`` empty) so run summaries can count them.
     """
-    keys = list(run_key) + ["sender"]
-    profile = sender_profile(deliveries, run_key, keep_raw_rate=True)
-    totals = bulk_totals(bulk_sends(deliveries, run_key), run_key).select(*keys, "bulk_total")
-    joined = (profile.join(totals, keys, "left")
-              .withColumn("bulk_total", F.coalesce(F.col("bulk_total"), F.lit(0).cast("bigint")))
+    totals = (sender_totals(deliveries, run_key).drop("bursts")
+              .withColumn("raw_rate", _error_rate_raw())
+              .withColumn("error_rate", py_round(F.col("raw_rate"), 2))
               .withColumn("reasons", reasons_column(rules)))
     level = F.when(F.size("reasons") >= rules.high_reasons, "HIGH").otherwise("MEDIUM")
-    return joined.withColumn("risk_level", level).drop("raw_rate")
+    keys = list(run_key) + ["sender"]
+    return totals.withColumn("risk_level", level).select(
+        *keys, "total_sends", "unique_recipients", "unique_ips", "total_errors", "error_rate",
+        "bulk_total", "reasons", "risk_level")
 
 
 SUSPICIOUS_COLUMNS = ["total_sends", "unique_recipients", "unique_ips", "total_errors",
