@@ -41,8 +41,9 @@ def ingest_logs(fragments: DataFrame, out_dir: str) -> DataFrame:
 
     A run is what a log file's name says: its export day and account. Fragments are classified
     once (kept in memory and disk for the three sinks; a lost block is recomputed from the files).
-    Every sink is partitioned by run and rebalanced, so small runs share files and a hot account is
-    split over several writers; ingesting a run again replaces that run's rows in every sink.
+    Every sink is partitioned by run. Deliveries and quarantine are rebalanced, so small runs share
+    files and a hot account is split over several writers; the per-file checks (one row per file)
+    are hash-clustered by run. Ingesting a run again replaces that run's rows in every sink.
     """
     spark = fragments.sparkSession
     run_key = ["run_date", "account_key"]
@@ -57,8 +58,10 @@ def ingest_logs(fragments: DataFrame, out_dir: str) -> DataFrame:
         dropped = c.where(F.col("reason").isNotNull()).select(
             "frag_id", "line_no", "reason", "html", "source_file", *run_key)
         write_runs(dropped, os.path.join(out_dir, "quarantine"), run_key, balance=True)
+        # One row per file: no run can be skewed, and hash clustering keeps the many small run
+        # folders spread over all writers (a rebalance would coalesce them into one task).
         quality = extract.quality_counts(c, ("source_file", *run_key))
-        write_runs(quality, os.path.join(out_dir, "quality"), run_key, balance=True)
+        write_runs(quality, os.path.join(out_dir, "quality"), run_key)
     finally:
         c.unpersist()
     return spark.read.schema(DELIVERY_SCHEMA).parquet(os.path.join(out_dir, "deliveries"))
