@@ -8,8 +8,8 @@ weighted Jaccard similarity as probability. A shingle stops as soon as its next
 every place's time, so a long text costs little more than one point per shingle.
 
 Texts that agree on a whole band of places are candidates. A band's group can be large, so its
-members are compared with one of them, the hub, not with each other; while a comparison finds a new
-link, groups that still hold several classes are tried again with other hubs. Every comparison counts
+members are compared with two of them, the hubs, not with each other; while a comparison finds a new
+link, groups that still hold several classes are tried again with another hub. Every comparison counts
 the shared shingles exactly. Links make classes by connected components, kept as tables throughout.
 """
 
@@ -29,7 +29,7 @@ from mailwatch.sources.tables import DOCUMENTS, read_table
 
 SHINGLE = 5
 SIMILAR = 0.8
-BANDS, BAND_PLACES = 24, 4
+BANDS, BAND_PLACES = 32, 6
 _NEVER = np.iinfo(np.int64).max
 _TICKS = float(1 << 40)
 _TEXTS_AT_ONCE = 2000
@@ -163,7 +163,7 @@ def components(links: DataFrame) -> DataFrame:
         before = state
         both = stars.union(stars.select("b", "a"))
         lowest = settled(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
-        larger = settled(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = settled(larger.groupBy("a").agg(F.min("b").alias("low")))
         stars, state = settle(larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                               .union(lowest.select("a", "low")))
@@ -182,13 +182,16 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     texts = settled(sketches.where("doc_id is not null").groupBy("text_key")
                     .agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")))
     banded = texts.select("doc", F.explode("bands").alias("band"))
-    hubs = settled(banded.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    hubs = settled(banded.groupBy("band").agg(
+        F.min("doc").alias("hub"), F.min(F.struct(F.xxhash64("doc"), "doc"))["doc"].alias("other_hub"),
+        F.count("*").alias("n")).where("n > 1").drop("n"))
     members = settled(banded.join(hubs, "band"))
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     bags = settled(docs.select("doc_id", body().alias("text")).join(wanted, "doc_id", "left_semi").mapInArrow(
         _bags, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bag binary"))
 
-    links = settled(similar_pairs(members.where("doc <> hub").select("doc", "hub").distinct(), bags))
+    links = settled(similar_pairs(members.select("doc", F.explode(F.array("hub", "other_hub")).alias("hub"))
+                                  .where("doc <> hub").distinct(), bags))
     classes, turn, found = components(links), 0, True
     while found:
         turn += 1
@@ -206,7 +209,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
             classes = components(links)
     labelled = texts.select("text_key", "doc").join(classes, "doc", "left").select(
         "text_key", F.coalesce("class", "doc").alias("class_id"))
-    return sketches.select("doc_id", "text_key").join(settled(labelled), "text_key", "left").select(
+    return sketches.select("doc_id", "text_key").join(labelled, "text_key", "left").select(
         "doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept"))
 
 
