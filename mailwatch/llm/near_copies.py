@@ -8,8 +8,9 @@ weighted Jaccard similarity as probability. A shingle stops as soon as its next
 every place's time, so a long text costs little more than one point per shingle.
 
 Texts that agree on a whole band of places are candidates. A band's group can be large, so its
-members are compared with two of them, the hubs, not with each other; while a comparison finds a new
-link, groups that still hold several classes are tried again with another hub. Every comparison counts
+members are compared with two of them, not with each other: with the one that meets most other texts
+over all bands, which in a family of copies is the original, and with a random one. While a comparison
+finds a new link, groups that still hold several classes are tried again with another hub. Every comparison counts
 the shared shingles exactly. Links make classes by connected components, kept as tables throughout.
 """
 
@@ -182,15 +183,18 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     texts = settled(sketches.where("doc_id is not null").groupBy("text_key")
                     .agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")))
     banded = texts.select("doc", F.explode("bands").alias("band"))
-    hubs = settled(banded.groupBy("band").agg(
-        F.min("doc").alias("hub"), F.min(F.struct(F.xxhash64("doc"), "doc"))["doc"].alias("other_hub"),
-        F.count("*").alias("n")).where("n > 1").drop("n"))
-    members = settled(banded.join(hubs, "band"))
+    sizes = settled(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    members = settled(banded.join(sizes, "band"))
+    # An original shares more bands with its copies than they do with each other.
+    ranked = members.join(members.groupBy("doc").agg(F.sum("n").alias("met")), "doc")
+    hubs = settled(ranked.groupBy("band").agg(
+        F.max(F.struct("met", "doc"))["doc"].alias("hub"),
+        F.min(F.struct(F.xxhash64("doc"), "doc"))["doc"].alias("other_hub")))
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     bags = settled(docs.select("doc_id", body().alias("text")).join(wanted, "doc_id", "left_semi").mapInArrow(
         _bags, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bag binary"))
 
-    links = settled(similar_pairs(members.select("doc", F.explode(F.array("hub", "other_hub")).alias("hub"))
+    links = settled(similar_pairs(members.join(hubs, "band").select("doc", F.explode(F.array("hub", "other_hub")).alias("hub"))
                                   .where("doc <> hub").distinct(), bags))
     classes, turn, found = components(links), 0, True
     while found:
