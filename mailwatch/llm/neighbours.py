@@ -31,8 +31,9 @@ QUERY_EVERY = 20
 # The centroids are fitted on about this many vectors; their number follows the table up to a bound.
 FIT_ROWS, MOST_LISTS = 50_000, 2048
 # Extra lists of a boundary vector, and lists a query reads: by distance against the nearest centroid's.
+# The first few are read in any case, so that small tables give all that they have.
 COPIES, COPY_RATIO = 3, 1.05
-PROBES, PROBE_RATIO = 64, 1.6
+PROBES, PROBE_RATIO, LEAST_PROBES = 64, 1.6, 8
 LINKS, ENTRIES = 16, 32
 PART_ROWS = 4096
 
@@ -134,7 +135,10 @@ def _listed(graph: CentroidGraph, longest: float, queries: bool) -> Callable:
                 else:
                     points = _lifted(points, longest)
                 numbers, far = graph.nearest(points, count)
-                row, column = np.nonzero(far <= ratio * far[:, :1] + 1e-12)
+                near = far <= ratio * far[:, :1] + 1e-12
+                if queries:
+                    near[:, :LEAST_PROBES] = True
+                row, column = np.nonzero(near & np.isfinite(far))
                 rows = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(numbers[row, column].astype(np.int32))],
                                                  [*rows.schema.names, "list"])
