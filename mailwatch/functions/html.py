@@ -78,7 +78,7 @@ def cell_text(html: Column, header: str) -> Column:
 
 
 # Any cell with a ``headers`` attribute: group 1 the attribute value, group 2 the cell body.
-ANY_CELL = r'(?is)<td\b[^>]*?\sheaders\s*=\s*"([^"]*)"[^>]*>(.*?)</td\s*>'
+ANY_CELL = r"""(?is)<td\b[^>]*?\sheaders\s*=\s*["']([^"']*)["'][^>]*>(.*?)</td\s*>"""
 
 
 def row_cells(html: Column) -> Column:

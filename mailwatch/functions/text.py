@@ -115,3 +115,17 @@ def py_fixed_sql(x: str, digits: int) -> str:
 def first_match_sql(x: str, pattern: str) -> str:
     """DuckDB text of :func:`first_match`."""
     return f"nullif(regexp_extract({x}, {sql_lit(pattern)}, 0), '')"
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object: parsers stop at its end and overlook what follows.
+
+    In an array with one more element behind it, anything after the object breaks the count.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",7]")), "array<string>")
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(pair) == 2), F.lit(False))
+
+
+def whole_number(text: Column) -> Column:
+    """A number as BIGINT, also when it is written with decimals (``85.0``); else NULL."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailwatch.functions.ranking import with_global_position
-from mailwatch.functions.text import py_round, py_round_sql
+from mailwatch.functions.text import is_json_object, py_round, py_round_sql, whole_number
 
 GEO, ABUSE, SCAN = "ipapi", "abuseipdb", "virustotal"
 SERVICES = (GEO, ABUSE, SCAN)
@@ -71,7 +71,7 @@ def responses(payloads: DataFrame) -> DataFrame:
 
     Usable: HTTP 200 and a body that parses as a JSON object.
     """
-    usable = F.coalesce((F.col("http_status") == 200) & F.json_object_keys("body").isNotNull(),
+    usable = F.coalesce((F.col("http_status") == 200) & is_json_object(F.col("body")),
                         F.lit(False))
     return payloads.select("payload_id", F.trim("ip").alias("ip"),
                            F.lower("service").alias("service"), "http_status", "body",
@@ -105,7 +105,7 @@ def _fetch_error() -> Column:
 
 
 def _num(col: Column, default=0) -> Column:
-    return F.coalesce(col.try_cast("bigint"), F.lit(default).cast("bigint"))
+    return F.coalesce(whole_number(col), F.lit(default).cast("bigint"))
 
 
 def _text(col: Column) -> Column:

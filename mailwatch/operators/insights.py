@@ -18,6 +18,7 @@ from mailwatch.functions.text import nonempty
 from mailwatch.operators.detect import RUN_KEY, SENDER_KEY, detection_sql, sender_verdicts
 from mailwatch.operators.feeds import feed_sql
 from mailwatch.operators.ledger import _LEDGER_CTES
+from mailwatch.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -109,9 +110,9 @@ def heavy_senders(deliveries: DataFrame, share: float = 0.01) -> DataFrame:
     with share*N rows or more are in, none with fewer than share*N/2.
     """
     k = math.ceil(2 / share)
+    checkpoint_root(deliveries.sparkSession)
     summaries = deliveries.select("sender").mapInPandas(
-        _misra_gries(k), "sender string, est bigint, rows bigint")
-    summaries = summaries.checkpoint(eager=True) if _has_checkpoint_dir(deliveries) else summaries
+        _misra_gries(k), "sender string, est bigint, rows bigint").checkpoint()
     total = summaries.agg(F.sum("rows")).first()[0] or 0
     merged = (summaries.where(F.col("sender").isNotNull())
               .groupBy("sender").agg(F.sum("est").alias("est")))
@@ -122,10 +123,6 @@ def heavy_senders(deliveries: DataFrame, share: float = 0.01) -> DataFrame:
             .where((F.col("est_sends") > 0) & (F.col("est_sends") >= F.lit(share * total / 2))))
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    return df.sparkSession.sparkContext.getCheckpointDir() is not None
-
-
 def sender_sessions(deliveries: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                     bucket: str = "hour") -> DataFrame:
     """Sending sessions per (account, sender): runs of deliveries less than ``gap`` apart.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailwatch.functions.ranking import with_global_position
-from mailwatch.functions.text import py_round, py_round_sql
+from mailwatch.functions.text import is_json_object, py_round, py_round_sql, whole_number
 
 
 def _strings(*names: str) -> list[T.StructField]:
@@ -70,12 +70,14 @@ REPORT_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t, _ in REPORT_
 
 def parse_documents(reports: DataFrame) -> DataFrame:
     """``reports`` plus ``d``: the parsed document (NULL when the text is not a JSON object)."""
-    return reports.withColumn("d", F.from_json("doc", DOCUMENT))
+    return reports.withColumn("d", F.when(is_json_object(F.col("doc")), F.from_json("doc", DOCUMENT)))
 
 
 def _typed(col: Column, dtype: str) -> Column:
     if dtype == "string":
         return col
+    if dtype == "bigint":
+        return whole_number(col)
     return col.try_cast(dtype)
 
 
@@ -257,8 +259,8 @@ def report_doc_check(reports: DataFrame) -> DataFrame:
 
     return parse_documents(reports).select(
         "report_id",
-        F.json_object_keys("doc").isNotNull().alias("parses"),
-        d["total_ips_analyzed"].try_cast("bigint").alias("declared"),
+        is_json_object(F.col("doc")).alias("parses"),
+        whole_number(d["total_ips_analyzed"]).alias("declared"),
         F.when(ip_list.isNotNull(), F.size(ip_list)).cast("bigint").alias("listed"),
         F.coalesce(F.size(entries), F.lit(0)).cast("bigint").alias("entries"),
         F.when(ip_list.isNotNull(), F.size(ip_list) - F.size(F.array_distinct(ip_list)))

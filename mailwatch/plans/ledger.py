@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from mailwatch.operators import detect, ledger
 from mailwatch.plans.detection import clean_deliveries
 from mailwatch.session import work_dir
+from mailwatch.sources.files import write_runs
 from mailwatch.sources.tables import IP_LEDGER, read_table
 
 
@@ -140,15 +141,15 @@ def run_ledger_stage(spark: SparkSession, suspects: DataFrame, ledger_table: Dat
                      root: str, until: dt.date | None = None) -> LedgerStore:
     """Replay run days in date order (up to ``until``), resuming after the last finished day.
 
-    The run-day IP lists are computed once and stored day-partitioned under ``inputs/``, so each day
-    reads only its own partition and a resumed run does not recompute detection. The day list is
-    one small row per day.
+    Each call stores the IP lists of the days that are not finished, day-partitioned under
+    ``inputs/``, so days that land after an earlier call are taken in and each day reads only its own
+    partition. The day list is one small row per day.
     """
     store = LedgerStore(spark, root)
     store.seed(ledger_table)
     inputs = store._path("inputs")
-    if not store._exists(os.path.join(inputs, "_SUCCESS")):
-        ledger.run_ips(suspects).write.mode("overwrite").partitionBy("run_date").parquet(inputs)
+    finished = store.days().select("run_date").distinct()
+    write_runs(ledger.run_ips(suspects).join(finished, "run_date", "left_anti"), inputs, ["run_date"], balance=True)
     r = store._read("inputs", "ip string, pairs bigint, run_date date")
     days = sorted(row.run_date for row in r.select("run_date").distinct().collect())
     for day in days:

@@ -29,6 +29,7 @@ from mailwatch.session import work_dir
 from mailwatch.sources.files import is_done, mark_done, write_runs
 from mailwatch.sources.tables import DELIVERY_RECORDS, FEED_PAYLOADS, IP_LEDGER, read_table
 
+SUSPECT_SCHEMA = "account_key string, sender string, sender_ip string, run_date date"
 DELIVERY_SCHEMA = ("frag_id bigint, event string, sender string, sender_ip string, "
                    "recipient string, send_time string, send_ts timestamp, result string, "
                    "run_date date, account_key string, source_file string")
@@ -132,7 +133,7 @@ def suspect_doc_roundtrip(spark: SparkSession, tables_dir: str,
 
 
 def late_day_reprocess(spark: SparkSession, tables_dir: str,
-                       cutoff: dt.datetime = dt.datetime(2026, 3, 1),
+                       cutoff: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc),
                        out_dir: str | None = None) -> DataFrame:
     """Recompute detection for the days that received late records since the run at ``cutoff``.
 
@@ -208,7 +209,7 @@ class RunLog:
     def record(self, stage: str, input_rows, output_rows, started: float, status: str,
                error: str | None = None) -> None:
         row = [(self.run_id, self.day, stage, input_rows, output_rows,
-                dt.datetime.fromtimestamp(started, dt.timezone.utc).replace(tzinfo=None),
+                dt.datetime.fromtimestamp(started, dt.timezone.utc),
                 round(time.time() - started, 3), status, error)]
         self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path)
@@ -240,8 +241,9 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
     out_dir = out_dir or work_dir(spark, "daily_threat_run")
     run_id = run_id or uuid.uuid4().hex
     log = RunLog(spark, os.path.join(out_dir, "run_log"), run_id, day)
-    clean_path = os.path.join(out_dir, "clean")
-    suspects_path = os.path.join(out_dir, "suspect_ips")
+    # Kept per day, so that a later day on the same folder sees the records that landed since.
+    clean_path = os.path.join(out_dir, "clean", f"day={day.isoformat()}")
+    suspects_path = os.path.join(out_dir, "suspect_ips", f"day={day.isoformat()}")
     enriched_path = os.path.join(out_dir, "enriched", f"day={day.isoformat()}")
 
     def stage(name: str, done_path: str, action):
@@ -252,7 +254,7 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
         try:
             n_in, n_out = action()
         except Exception as exc:
-            log.record(name, None, None, started, "failed", repr(exc)[:500])
+            log.record(name, None, None, started, "failed", repr(exc))
             raise
         mark_done(spark, done_path)
         log.record(name, n_in, n_out, started, "succeeded")
@@ -269,12 +271,15 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
         suspects = detect.suspect_ip_list(detect.suspicious_senders(clean),
                                           detect.sender_ips(clean))
         write_runs(suspects, suspects_path, ["run_date"], balance=True)
-        return n_in, spark.read.parquet(suspects_path).count()
+        return n_in, read_suspects().count()
+
+    def read_suspects() -> DataFrame:
+        return spark.read.schema(SUSPECT_SCHEMA).parquet(suspects_path)
 
     ledger_root = os.path.join(out_dir, "ledger")
 
     def ledger_stage():
-        suspects = spark.read.parquet(suspects_path)
+        suspects = read_suspects()
         n_in = _gate(suspects, ["run_date", "sender_ip"], "ledger")
         store = run_ledger_stage(spark, suspects, read_table(spark, tables_dir, IP_LEDGER),
                                  ledger_root, until=day)
@@ -297,7 +302,7 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
               .where(F.col("run_date") == F.lit(day)))
     entries = scored.select("run_date", F.explode(F.from_json("value", DOCUMENT)["ip_analysis"])
                             .alias("ip", "e"))
-    suspects = (spark.read.parquet(suspects_path).where(F.col("run_date") == F.lit(day))
+    suspects = (read_suspects().where(F.col("run_date") == F.lit(day))
                 .select("run_date", "account_key", "sender", F.col("sender_ip").alias("ip")))
     return suspects.join(entries, ["run_date", "ip"]).select(
         "run_date", "account_key", "sender", "ip",

@@ -68,11 +68,12 @@ def read_html_logs(spark: SparkSession, path: str) -> DataFrame:
     Files are split on ``</tr>`` as they are read, so a large file is processed by many tasks and
     never held whole in memory. The text before a row's ``<tr`` (table head, wrapper tags) is cut
     off; the piece after the last row holds no image and is dropped by extraction as a bad event.
-    The split is case-sensitive: files written with ``</TR>`` need a lower-casing copy first.
+    Rows that end otherwise (``</TR>``, ``</tr >``) are told apart inside each piece.
     """
     raw = spark.read.option("lineSep", "</tr>").text(path)
     name = F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1)
-    html = F.concat(F.regexp_replace("value", r"(?s)^.*?(?=<tr\b)", ""), F.lit("</tr>"))
-    return raw.select(F.monotonically_increasing_id().alias("frag_id"),
-                      F.url_decode(name).alias("source_file"),
+    html = F.concat(F.regexp_replace("row", r"(?is)^.*?(?=<tr\b)", ""), F.lit("</tr>"))
+    rows = raw.select("*", F.explode(F.split("value", r"(?i)</tr\s*>")).alias("row"), name.alias("name"))
+    return rows.select(F.monotonically_increasing_id().alias("frag_id"),
+                      F.url_decode("name").alias("source_file"),
                       F.lit(None).cast("int").alias("line_no"), html.alias("html"))
