@@ -18,6 +18,8 @@ HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|noscript)(?=[\s/>]).*?
 LINE_TAG = (r"(?i)</?(?:address|article|aside|blockquote|body|br|caption|dd|div|dl|dt|figcaption|figure|footer|form|"
             r"h[1-6]|head|header|hr|html|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)(?=[\s/>])[^>]*>")
 OTHER_TAG = r"<[A-Za-z/!?][^>]*>"
+# White space other than a single blank, which is most of it and needs no change.
+SPACE_RUN = f"[{WHITE_SPACE}&&[^ ]][{WHITE_SPACE}]*| [{WHITE_SPACE}]+"
 
 
 @F.pandas_udf(StringType())
@@ -35,5 +37,5 @@ def readable_text(html: str) -> Column:
     # A line break in the source is a blank on the screen; U+0001 stands for real line breaks until then.
     text = F.regexp_replace(F.replace(body(html), F.lit("\x01"), space), HIDDEN, " ")
     text = F.regexp_replace(F.regexp_replace(text, LINE_TAG, "\x01"), OTHER_TAG, "")
-    text = F.regexp_replace(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "), "[ \x01]*\x01[ \x01]*", "\n")
+    text = F.regexp_replace(F.regexp_replace(text, SPACE_RUN, " "), "[ \x01]*\x01[ \x01]*", "\n")
     return _decoded(F.regexp_replace(text, r"\A[ \n]+|[ \n]+\z", ""))
