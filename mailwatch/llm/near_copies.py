@@ -154,23 +154,33 @@ def components(links: DataFrame) -> DataFrame:
     Links are moved to smaller ids in two alternating steps until each class is a star around its
     smallest: first every node hands its larger neighbours to its smallest one, then the smaller.
     """
-    def settle(pairs: DataFrame) -> tuple[DataFrame, tuple]:
-        pairs = settled(pairs.where("a <> b").distinct())
-        return pairs, tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    stars, state = settle(links.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")))
-    before = None
-    while state != before:
-        before = state
+    def settle(pairs: DataFrame) -> DataFrame:
+        return settled(pairs.where("a <> b").distinct())
+
+    def unfinished(pairs: DataFrame) -> bool:
+        """Whether a node has two smaller neighbours, or one that has a smaller neighbour itself."""
+        ends = pairs.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(pairs.select("b", F.lit(0), F.lit(1)))
+        return not ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up + down > 1").isEmpty()
+
+    stars = settle(links.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")))
+    while unfinished(stars):
         both = stars.union(stars.select("b", "a"))
         lowest = settled(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = settled(larger.groupBy("a").agg(F.min("b").alias("low")))
-        stars, state = settle(larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                              .union(lowest.select("a", "low")))
+        stars = settle(larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .union(lowest.select("a", "low")))
     return stars.select(F.col("a").alias("doc"), F.col("b").alias("class"))
 
 
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes``, as :func:`components` gives them, after more ``links`` between their members."""
+    ends = links.join(classes.toDF("doc", "one"), "doc", "left").join(classes.toDF("hub", "other"), "hub", "left")
+    joined = components(ends.select(F.coalesce("one", "doc").alias("doc"), F.coalesce("other", "hub").alias("hub")))
+    moved = classes.join(joined.toDF("class", "lowest"), "class", "left").select("doc", F.coalesce("lowest", "class").alias("class"))
+    return settled(moved.union(joined))  # a class's smallest document has no row in ``classes``
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id`` (smallest id of its class) and ``kept``.
 
@@ -209,8 +219,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                                     .select("doc", "hub").distinct(), bags))
         found = not new.isEmpty()
         if found:
-            links = links.union(new)
-            classes = components(links)
+            classes = joined_classes(classes, new)
     labelled = texts.select("text_key", "doc").join(classes, "doc", "left").select(
         "text_key", F.coalesce("class", "doc").alias("class_id"))
     return sketches.select("doc_id", "text_key").join(labelled, "text_key", "left").select(
