@@ -7,8 +7,7 @@ trimmed, empty pieces dropped, pieces joined with nothing) and decode the common
 inside whole-stage code generation; no Python touches a row.
 
 Limits, by design of a regex extractor: nested tables, nested divs inside a cell, attribute values
-containing ``>``, and single-quoted ``headers`` values are not parsed; the quality job counts the
-rows they would affect instead of guessing.
+containing ``>`` are not parsed.
 """
 
 from __future__ import annotations
