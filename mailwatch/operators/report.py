@@ -142,9 +142,10 @@ def search_ip(flat: DataFrame, ip: str) -> DataFrame:
                     "risk_level", "risk_factors"))
 
 
-def sort_by_threat(flat: DataFrame) -> DataFrame:
-    """All rows with their global position by score (NULL last), report_id, ip."""
-    order = [F.col("threat_score").desc_nulls_last(), F.col("report_id").asc(), F.col("ip").asc()]
+def sort_by_threat(flat: DataFrame, ascending: bool = False) -> DataFrame:
+    """All rows with their global position by score (highest first, or lowest; NULL last), report_id, ip."""
+    score = F.col("threat_score")
+    order = [score.asc_nulls_last() if ascending else score.desc_nulls_last(), F.col("report_id").asc(), F.col("ip").asc()]
     ranked = with_global_position(flat.select("report_id", "ip", "threat_score", "risk_level"),
                                   order, "pos")
     return ranked.select("pos", "report_id", "ip", "threat_score", "risk_level")
