@@ -22,7 +22,7 @@ DOMAIN_CHARS = r"[a-zA-Z0-9.-]+"
 # General address: local part, '@', domain characters, '.', a top-level label of two or more letters.
 ADDRESS_PATTERN = LOCAL_PART + "@" + DOMAIN_CHARS + r"\.[a-zA-Z]{2,}"
 
-# Send-time text of the delivery screen: "20 de out. de 2025 14:04:14" (day, month word, year, time).
+# Send-time text of the delivery screen: "7 de mar. de 2026 09:30:00" (day, month word, year, time).
 SEND_TIME_PATTERN = r"\d{1,2}\s+de\s+\p{L}+\.\s+de\s+\d{4}\s+\d{2}:\d{2}:\d{2}"
 
 # Portuguese month names, short and long, as they appear in the send-time text.

@@ -123,43 +123,54 @@ def heavy_senders(deliveries: DataFrame, share: float = 0.01) -> DataFrame:
             .where((F.col("est_sends") > 0) & (F.col("est_sends") >= F.lit(share * total / 2))))
 
 
-def sender_sessions(deliveries: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                    bucket: str = "hour") -> DataFrame:
+def sender_sessions(deliveries: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sending sessions per (account, sender): runs of deliveries less than ``gap`` apart.
 
-    A single window over all of one sender's rows would put a sender with a third of all rows in
-    one task. Instead sessions are first cut inside (account, sender, hour) buckets, then the
-    per-bucket pieces (few rows) are chained across buckets by a second window, and every row is
-    mapped to its session with an equi-join on the piece key before the final aggregation.
+    Deliveries in one time slot as wide as the gap always share a session, so they are summed up per
+    slot and recipient first. Only slots are then put in order, a number bounded by time and not by
+    how much a sender sends.
     """
     keys = ["account_key", "sender"]
-    gap = F.lit(gap_seconds * 1_000_000)
-    micros = F.unix_micros("event_ts")
-    rows = deliveries.select(*keys, "event_ts", "event", "recipient",
-                             F.date_trunc(bucket, "event_ts").alias("bucket"))
-    w_rows = Window.partitionBy(*keys, "bucket").orderBy("event_ts")
-    prev = F.lag(micros).over(w_rows)
-    rows = rows.withColumn("cut", F.when(prev.isNull() | (micros - prev >= gap), 1).otherwise(0))
-    rows = rows.withColumn("piece", F.sum("cut").over(
-        w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = rows.groupBy(*keys, "bucket", "piece").agg(
-        F.min("event_ts").alias("p_start"), F.max("event_ts").alias("p_last"))
-    w_pieces = Window.partitionBy(*keys).orderBy("p_start")
-    prev_last = F.lag(F.unix_micros("p_last")).over(w_pieces)
-    pieces = pieces.withColumn(
-        "new", F.when(prev_last.isNull() | (F.unix_micros("p_start") - prev_last >= gap), 1)
-        .otherwise(0))
-    pieces = pieces.withColumn("session", F.sum("new").over(
-        w_pieces.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = pieces.withColumn("session_start", F.min("p_start").over(
-        Window.partitionBy(*keys, "session")))
-    mapped = rows.join(pieces.select(*keys, "bucket", "piece", "session_start"),
-                       [*keys, "bucket", "piece"])
-    return mapped.groupBy(*keys, "session_start").agg(
-        (F.max("event_ts") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
-        F.count(F.lit(1)).alias("sends"),
-        F.count_if(F.col("event") == "error").alias("errors"),
-        F.count_distinct(nonempty(F.col("recipient"))).alias("recipients"))
+    gap = gap_seconds * 1_000_000
+    slot = F.floor(F.unix_micros("event_ts") / F.lit(gap)).alias("slot")
+    parts = deliveries.groupBy(*keys, slot, nonempty(F.col("recipient")).alias("recipient")).agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("sends"),
+        F.count_if(F.col("event") == "error").alias("errors"))
+    slots = parts.groupBy(*keys, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy(*keys).orderBy("slot")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = slots.withColumn("start", F.when(silence.isNull() | (silence >= gap), F.col("first")))
+    starts = starts.select(*keys, "slot", F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
+    return parts.join(starts, [*keys, "slot"]).groupBy(*keys, "session_start").agg(
+        (F.max("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
+        F.sum("sends").alias("sends"), F.sum("errors").alias("errors"),
+        F.count_distinct("recipient").alias("recipients"))
+
+
+def account_day_baseline(profile: DataFrame, days: int = 14, factor: int = 3) -> DataFrame:
+    """Each sender's day against its account's usual volume and error rate on the ``days`` before.
+
+    ``profile`` is the sender profile. A sender's day stands out when it is more than ``factor`` times
+    the usual; exact products are compared, not rounded rates. Without earlier days nothing is usual:
+    the three means are NULL and both flags false.
+    """
+    account_days = profile.groupBy("account_key", "run_date").agg(
+        F.sum("total_sends").alias("sends"), F.sum("total_errors").alias("errors"), F.count(F.lit(1)).alias("senders"))
+    before = (Window.partitionBy("account_key").orderBy(F.unix_date("run_date")).rangeBetween(-days, -1))
+    usual = account_days.select(
+        F.col("account_key").alias("account"), F.col("run_date").alias("day"),
+        F.count(F.lit(1)).over(before).alias("days"),
+        *[F.sum(c).over(before).cast("decimal(18,0)").alias(c) for c in ("sends", "errors", "senders")])
+    rows = profile.join(usual, F.col("account_key").eqNullSafe(F.col("account")) & (F.col("run_date") == F.col("day")))
+    sends, errors, senders = (F.col(c).cast("double") for c in ("sends", "errors", "senders"))
+    return rows.select(
+        "account_key", "run_date", "sender", "total_sends", "error_rate",
+        F.when(F.col("days") > 0, sends / F.col("days")).alias("usual_sends"),
+        F.when(F.col("days") > 0, sends / senders).alias("usual_sender_sends"),
+        F.when(F.col("days") > 0, errors / sends * 100).alias("usual_error_rate"),
+        F.coalesce(F.col("total_sends") * F.col("senders") > F.col("sends") * factor, F.lit(False)).alias("high_volume"),
+        F.coalesce(F.col("total_errors") * F.col("sends") > F.col("errors") * F.col("total_sends") * factor,
+                   F.lit(False)).alias("high_error_rate"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -198,6 +209,20 @@ FROM (SELECT *, sum(cut) OVER (PARTITION BY account_key, sender ORDER BY event_t
 GROUP BY account_key, sender, session""")
 
 
+ACCOUNT_DAY_BASELINE_SQL = detection_sql("""
+SELECT p.account_key, p.run_date, p.sender, any_value(p.total_sends) AS total_sends,
+       any_value(p.error_rate) AS error_rate,
+       sum(b.total_sends) / count(DISTINCT b.run_date) AS usual_sends,
+       sum(b.total_sends) / count(b.run_date) AS usual_sender_sends,
+       sum(b.total_errors) / sum(b.total_sends) * 100 AS usual_error_rate,
+       coalesce(any_value(p.total_sends) * count(b.run_date) > 3 * sum(b.total_sends), false) AS high_volume,
+       coalesce(any_value(p.total_errors) * sum(b.total_sends)
+                > 3 * sum(b.total_errors) * any_value(p.total_sends), false) AS high_error_rate
+FROM profile p LEFT JOIN profile b ON b.account_key IS NOT DISTINCT FROM p.account_key
+     AND b.run_date BETWEEN p.run_date - 14 AND p.run_date - 1
+GROUP BY p.account_key, p.run_date, p.sender""")
+
+
 def exposure_sql() -> str:
     """Suspicious senders joined with feed scores: detection and feed statements combined."""
     detection = detection_sql("").rstrip()

@@ -9,7 +9,7 @@ with no driver-side loop; the day-by-day job with stored state is in ``mailwatch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailwatch.operators.detect import detection_sql
@@ -23,10 +23,10 @@ def run_ips(suspect_list: DataFrame) -> DataFrame:
 
 def ledger_split(suspect_list: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every (run_date, ip) of R with ``is_new`` and its occurrences (pairs + its master entry)."""
-    r = run_ips(suspect_list)
-    first_day = r.groupBy("ip").agg(F.min("run_date").alias("first_day"))
+    # An address has one row per run day at most, so its window stays small.
+    r = run_ips(suspect_list).withColumn("first_day", F.min("run_date").over(Window.partitionBy("ip")))
     known = ledger.select("ip", F.lit(True).alias("in_ledger"))
-    return (r.join(first_day, "ip").join(known, "ip", "left")
+    return (r.join(known, "ip", "left")
             .select("run_date", "ip", "pairs",
                     (F.col("in_ledger").isNull() & (F.col("run_date") == F.col("first_day")))
                     .alias("is_new")))

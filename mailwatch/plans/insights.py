@@ -42,3 +42,8 @@ def heavy_senders(spark: SparkSession, tables_dir: str, share: float = 0.01) ->
 def sender_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sending sessions separated by 30 minutes of silence."""
     return insights.sender_sessions(clean_deliveries(spark, tables_dir))
+
+
+def account_day_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sender days far above their own account's volume or error rate of the two weeks before."""
+    return insights.account_day_baseline(detect.sender_profile(clean_deliveries(spark, tables_dir)))

@@ -26,7 +26,7 @@ from mailwatch.operators import detect, ledger
 from mailwatch.plans.detection import clean_deliveries
 from mailwatch.session import work_dir
 from mailwatch.sources.files import write_runs
-from mailwatch.sources.tables import IP_LEDGER, read_table
+from mailwatch.sources.tables import read_ledger
 
 
 def suspect_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def suspect_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.ledger_split(suspect_list(spark, tables_dir),
-                               read_table(spark, tables_dir, IP_LEDGER))
+                               read_ledger(spark, tables_dir))
 
 
 def ip_new(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,12 +56,12 @@ def ip_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ip_known_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known-IP counters after all run days."""
-    return ledger.ip_known_counts(split(spark, tables_dir), read_table(spark, tables_dir, IP_LEDGER))
+    return ledger.ip_known_counts(split(spark, tables_dir), read_ledger(spark, tables_dir))
 
 
 def ip_master_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master IP list after all run days, with the day each IP entered it."""
-    return ledger.ip_master_after(split(spark, tables_dir), read_table(spark, tables_dir, IP_LEDGER))
+    return ledger.ip_master_after(split(spark, tables_dir), read_ledger(spark, tables_dir))
 
 
 class LedgerStore:
@@ -108,7 +108,7 @@ class LedgerStore:
 
     def process_day(self, day: dt.date, day_ips: DataFrame) -> None:
         """One run day in one job: ``day_ips`` is (ip, pairs) of R(day)."""
-        seen = self.master_before(day).distinct().select("ip", F.lit(True).alias("seen"))
+        seen = self.master_before(day).select("ip", F.lit(True).alias("seen"))
         tagged = (day_ips.join(seen, "ip", "left")
                   .select("ip", F.col("seen").isNull().alias("is_new"),
                           F.when(F.col("seen").isNotNull(), F.col("pairs") + 1).alias("occurrences")))
@@ -165,5 +165,5 @@ def ip_ledger_update(spark: SparkSession, tables_dir: str, root: str | None = No
     """Whole ledger stage over all run days; returns the final master list with counters."""
     root = root or work_dir(spark, "ip_ledger")
     store = run_ledger_stage(spark, suspect_list(spark, tables_dir),
-                             read_table(spark, tables_dir, IP_LEDGER), root)
+                             read_ledger(spark, tables_dir), root)
     return store.state()

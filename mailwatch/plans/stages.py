@@ -25,9 +25,9 @@ from mailwatch.operators.report import DOCUMENT
 from mailwatch.plans.detection import clean_deliveries
 from mailwatch.plans.extraction import fragments as log_fragments
 from mailwatch.plans.ledger import LedgerStore, run_ledger_stage
-from mailwatch.session import work_dir
-from mailwatch.sources.files import is_done, mark_done, write_runs
-from mailwatch.sources.tables import DELIVERY_RECORDS, FEED_PAYLOADS, IP_LEDGER, read_table
+from mailwatch.session import apply_job_conf, work_dir
+from mailwatch.sources.files import is_done, mark_done, read_html_logs, write_runs
+from mailwatch.sources.tables import DELIVERY_RECORDS, FEED_PAYLOADS, read_ledger, read_table
 
 SUSPECT_SCHEMA = "account_key string, sender string, sender_ip string, run_date date"
 DELIVERY_SCHEMA = ("frag_id bigint, event string, sender string, sender_ip string, "
@@ -38,30 +38,32 @@ DELIVERY_SCHEMA = ("frag_id bigint, event string, sender string, sender_ip strin
 # --------------------------------------------------------------------------------- ingestion
 
 def ingest_logs(fragments: DataFrame, out_dir: str) -> DataFrame:
-    """Typed deliveries per run (run_date, account_key), a quarantine and per-file checks.
+    """Typed deliveries per run (run_date, account_key) and file, a quarantine and per-file checks.
 
     A run is what a log file's name says: its export day and account. Fragments are classified
-    once (kept in memory and disk for the three sinks; a lost block is recomputed from the files).
-    Every sink is partitioned by run. Deliveries and quarantine are rebalanced, so small runs share
-    files and a hot account is split over several writers; the per-file checks (one row per file)
-    are hash-clustered by run. Ingesting a run again replaces that run's rows in every sink.
+    once (kept in memory and disk for the three sinks, without the HTML of good rows; a lost block is
+    recomputed from the files). Every sink is partitioned by run and file. Deliveries and quarantine
+    are rebalanced, so small files share writers and a large one is split over several; the checks
+    (one row per file) are hash-clustered. Ingesting a file again replaces that file's rows, and leaves
+    those of other files of the same run.
     """
     spark = fragments.sparkSession
-    run_key = ["run_date", "account_key"]
+    run_key = ["run_date", "account_key", "source_file"]
     c = (extract.classified_fragments(fragments)
          .withColumn("send_ts", extract.send_ts(F.col("send_time")))
+         .withColumn("html", F.when(F.col("reason").isNotNull(), F.col("html")))
          .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         kept = c.where(F.col("reason").isNull()).select(
             "frag_id", "event", "sender", "sender_ip", "recipient", "send_time", "send_ts",
-            "result", "source_file", *run_key)
+            "result", *run_key)
         write_runs(kept, os.path.join(out_dir, "deliveries"), run_key, balance=True)
         dropped = c.where(F.col("reason").isNotNull()).select(
-            "frag_id", "line_no", "reason", "html", "source_file", *run_key)
+            "frag_id", "line_no", "reason", "html", *run_key)
         write_runs(dropped, os.path.join(out_dir, "quarantine"), run_key, balance=True)
-        # One row per file: no run can be skewed, and hash clustering keeps the many small run
+        # One row per file: no folder can be skewed, and hash clustering keeps the many small
         # folders spread over all writers (a rebalance would coalesce them into one task).
-        quality = extract.quality_counts(c, ("source_file", *run_key))
+        quality = extract.quality_counts(c, run_key)
         write_runs(quality, os.path.join(out_dir, "quality"), run_key)
     finally:
         c.unpersist()
@@ -76,6 +78,12 @@ def log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
                          "sender_ip", "recipient", "send_time", "send_ts", "result")
 
 
+def ingest_log_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Ingest saved HTML log files (a file, folder or pattern) into the delivery store at ``out_dir``."""
+    apply_job_conf(spark)
+    return ingest_logs(read_html_logs(spark, path), out_dir)
+
+
 # --------------------------------------------------------------------------------- detection
 
 def write_documents(docs: DataFrame, path: str, run_key: list[str]) -> None:
@@ -184,15 +192,25 @@ def enrich_runs(spark: SparkSession, new_ips: DataFrame, run_days: DataFrame,
         F.col("e.threat_assessment.risk_factors").alias("risk_factors"))
 
 
+def assess(spark: SparkSession, tables_dir: str, ips: DataFrame) -> DataFrame:
+    """Threat assessment of ``ips`` only: responses about other addresses are never parsed."""
+    wanted = ips.select(F.col("ip").alias("wanted")).distinct()
+    payloads = read_table(spark, tables_dir, FEED_PAYLOADS)
+    return feeds.ip_assessment(payloads.join(wanted, F.trim("ip") == F.col("wanted"), "left_semi"))
+
+
 def ip_enrichment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each run day's new IPs joined with the landed feeds, scored, written as enriched documents."""
     out_dir = out_dir or work_dir(spark, "ip_enrichment")
     clean = clean_deliveries(spark, tables_dir)
     suspects = detect.suspect_ip_list(detect.suspicious_senders(clean), detect.sender_ips(clean))
-    split = ledger.ledger_split(suspects, read_table(spark, tables_dir, IP_LEDGER))
-    assessment = feeds.ip_assessment(read_table(spark, tables_dir, FEED_PAYLOADS))
-    return enrich_runs(spark, ledger.ip_new(split), suspects.select("run_date"), assessment,
-                       os.path.join(out_dir, "enriched"))
+    split = ledger.ledger_split(suspects, read_ledger(spark, tables_dir))
+    new = ledger.ip_new(split).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return enrich_runs(spark, new, suspects.select("run_date"), assess(spark, tables_dir, new),
+                           os.path.join(out_dir, "enriched"))
+    finally:
+        new.unpersist()
 
 
 # --------------------------------------------------------------------------------- daily run
@@ -281,16 +299,15 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
     def ledger_stage():
         suspects = read_suspects()
         n_in = _gate(suspects, ["run_date", "sender_ip"], "ledger")
-        store = run_ledger_stage(spark, suspects, read_table(spark, tables_dir, IP_LEDGER),
+        store = run_ledger_stage(spark, suspects, read_ledger(spark, tables_dir),
                                  ledger_root, until=day)
         return n_in, store.new_ips().where(F.col("run_date") == F.lit(day)).count()
 
     def enrich_stage():
         new = LedgerStore(spark, ledger_root).new_ips().where(F.col("run_date") == F.lit(day))
         n_in = _gate(new, ["run_date", "ip"], "enrich")
-        assessment = feeds.ip_assessment(read_table(spark, tables_dir, FEED_PAYLOADS))
         days = spark.createDataFrame([(day,)], "run_date date")
-        out = enrich_runs(spark, new, days, assessment, enriched_path)
+        out = enrich_runs(spark, new, days, assess(spark, tables_dir, new), enriched_path)
         return n_in, out.count()
 
     stage("clean", clean_path, clean_stage)
@@ -312,10 +329,9 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
 
 
 def run_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stage log of a daily run, run twice: the second attempt skips every finished stage."""
+    """The stage log of the daily runs kept under ``out_dir``, after one more run."""
     out_dir = out_dir or work_dir(spark, "daily_threat_run")
-    daily_threat_run(spark, tables_dir, out_dir=out_dir, run_id="first")
-    daily_threat_run(spark, tables_dir, out_dir=out_dir, run_id="resumed")
+    daily_threat_run(spark, tables_dir, out_dir=out_dir)
     return RunLog(spark, os.path.join(out_dir, "run_log"), "", dt.date(2026, 3, 1)).read()
 
 

@@ -14,11 +14,12 @@ catch-up runs are made.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from mailwatch.streaming import detection, ledger
 from mailwatch.streaming.records import CLEAN_COLUMNS, clean_record_stream, read_record_stream
@@ -31,38 +32,86 @@ def checkpoint_of(out_dir: str) -> str:
     return os.path.join(out_dir, "_checkpoint")
 
 
+def progress_of(out_dir: str) -> str:
+    return os.path.join(out_dir, "_progress")
+
+
+class BatchLog(StreamingQueryListener):
+    """Writes a row for every batch of one query to ``path``, as the batches end.
+
+    The rows hold the batch's input and how much of it the watermark dropped as late.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str):
+        self.spark, self.name, self.path = spark, name, path
+        self.run_id, self.error = None, None
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if self.run_id is None and event.name == self.name:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        if p.runId != self.run_id:
+            return
+        row = (p.name, p.batchId, p.numInputRows, sum(op.numRowsDroppedByWatermark for op in p.stateOperators),
+               sum(op.numRowsTotal for op in p.stateOperators), (p.eventTime or {}).get("watermark"))
+        try:
+            self.spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        except Exception as error:  # Spark drops what a listener raises; whoever waits for the log gets it
+            self.error = error
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.ended.set()
+
+    def close(self) -> None:
+        """Wait until the last batch is written, then stop listening."""
+        self.ended.wait()
+        self.spark.streams.removeListener(self)
+        if self.error is not None:
+            raise self.error
+
+
 def start(stream: DataFrame, out_dir: str, name: str, every: str | None = None,
           output_mode: str = "append",
           for_each_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Start ``stream`` into a Parquet sink at ``out_dir/data`` (or a batch function)."""
+    """Start ``stream`` into a Parquet sink at ``out_dir/data`` (or a batch function).
+
+    Its batches are logged to ``out_dir/_progress``, whatever the trigger.
+    """
     writer = (stream.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint_of(out_dir)))
     writer = (writer.trigger(processingTime=every) if every
               else writer.trigger(availableNow=True))
-    if for_each_batch is not None:
-        return writer.foreachBatch(for_each_batch).start()
-    return writer.format("parquet").start(os.path.join(out_dir, "data"))
+    log = BatchLog(stream.sparkSession, name, progress_of(out_dir))
+    stream.sparkSession.streams.addListener(log)
+    try:
+        if for_each_batch is not None:
+            query = writer.foreachBatch(for_each_batch).start()
+        else:
+            query = writer.format("parquet").start(os.path.join(out_dir, "data"))
+    except Exception:
+        stream.sparkSession.streams.removeListener(log)
+        raise
+    query.batch_log = log
+    return query
 
 
 def drain(spark: SparkSession, query: StreamingQuery, out_dir: str) -> DataFrame:
-    """Wait for an ``available_now`` run to finish; log its batches to ``out_dir/_progress``.
+    """Wait for an ``available_now`` run to finish; returns the log of all its batches.
 
-    The log keeps, per batch, input rows and rows dropped as late by the watermark, so late data
-    is counted. Raises the query's error if it failed.
+    Raises the query's error if it failed.
     """
     query.awaitTermination()
+    query.batch_log.close()
     if query.exception() is not None:
         raise query.exception()
-    rows = []
-    for p in query.recentProgress:
-        ops = p.stateOperators or []
-        rows.append((p.name, p.batchId, p.numInputRows,
-                     sum(op.numRowsDroppedByWatermark for op in ops),
-                     sum(op.numRowsTotal for op in ops),
-                     (p.eventTime or {}).get("watermark")))
-    path = os.path.join(out_dir, "_progress")
-    spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(progress_of(out_dir))
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:

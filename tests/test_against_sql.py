@@ -62,6 +62,7 @@ PAIRS = [
     (insight_jobs.daily_detection_trend, insights.DAILY_DETECTION_TREND_SQL),
     (insight_jobs.sender_threat_exposure, insights.SENDER_THREAT_EXPOSURE_SQL),
     (insight_jobs.sender_sessions, insights.SENDER_SESSIONS_SQL),
+    (insight_jobs.account_day_baseline, insights.ACCOUNT_DAY_BASELINE_SQL),
 ]
 
 

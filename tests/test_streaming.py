@@ -142,3 +142,15 @@ def test_new_ip_sightings_roll_up(spark, tmp_path):
         first = min((x.event_ts, x.record_id) for x in mine)
         assert (r.first_seen, r.first_record) == first
         assert r.senders == len({x.sender for x in mine})
+
+
+def test_every_batch_is_logged(spark, tmp_path):
+    # Spark itself remembers only the last two batches here; the log must hold all five.
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "ingest")
+    _land(spark, landing, [[_rec(i, 0, i, "ops@a.gov.test", "10.0.0.1")] for i in range(5)])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        log = jobs.drain(spark, jobs.ingest_records(spark, landing, out, files_per_batch=1), out)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert jobs.late_rows(log).first().input_rows == 5
