@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from mailwatch.plans import ledger as plans_ledger
 from mailwatch.plans import stages
 from oracle import assert_same, duck
 
@@ -52,3 +53,50 @@ def test_days_in_any_order(spark, sf_small, tmp_path):
     got = stages.daily_threat_run(spark, sf_small, early, out_dir=out).collect()
     fresh = stages.daily_threat_run(spark, sf_small, early, out_dir=str(tmp_path / "fresh")).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, fresh))
+
+
+def _log_row(sender: str, recipient: str, quote: str = '"', end: str = "</tr>") -> str:
+    """One row of a made-up delivery screen."""
+    cells = {"email": sender, "senderip": "10.0.0.1", "recipient": recipient,
+             "sendunixtime": "7 de mar. de 2026 09:30:00", "message": "ok"}
+    tds = "".join(f"<td headers={quote}yui-dt1-th-{name}{quote}><div>{text}</div></td>" for name, text in cells.items())
+    return f'<tr class="yui-dt-rec"><td><img src="s.png" alt="Success"></td>{tds}{end}'
+
+
+def test_log_files_are_replaced_one_by_one(spark, tmp_path):
+    # Two made-up exports of one run: their names differ in the extension only.
+    logs, out = tmp_path / "logs", str(tmp_path / "out")
+    logs.mkdir()
+    first, second = logs / "26-03-07_gov-one.html", logs / "26-03-07_gov-one.HTML"
+    first.write_text("<table>" + _log_row("a@one.gov.test", "x@example.org")
+                     + _log_row("b@one.gov.test", "y@example.org", end="</TR>") + "</table>")
+    second.write_text(_log_row("c@one.gov.test", "z@example.org", quote="'") + _log_row("nobody", "z@example.org"))
+
+    def stored(rows):
+        return sorted((r.source_file, r.sender, r.recipient, str(r.run_date), r.account_key) for r in rows.collect())
+
+    want = [(second.name, "c@one.gov.test", "z@example.org", "2026-03-07", "gov-one"),
+            (first.name, "a@one.gov.test", "x@example.org", "2026-03-07", "gov-one"),
+            (first.name, "b@one.gov.test", "y@example.org", "2026-03-07", "gov-one")]
+    assert stored(stages.ingest_log_files(spark, str(logs), out)) == want
+    first.write_text(_log_row("d@one.gov.test", "x@example.org"))
+    assert stored(stages.ingest_log_files(spark, str(first), out)) == [
+        want[0], (first.name, "d@one.gov.test", "x@example.org", "2026-03-07", "gov-one")]
+
+
+def test_senders_of_undated_logs_are_reported(spark, tmp_path):
+    # A made-up log whose name has no date; one sender with 21 deliveries is over the volume limit.
+    rows = [(i, "export_gov-one.html", i, _log_row("a@one.gov.test", "x@example.org")) for i in range(21)]
+    spark.createDataFrame(rows, "frag_id bigint, source_file string, line_no int, html string").write.parquet(
+        str(tmp_path / "log_fragments.parquet"))
+    found = stages.compromise_detection(spark, str(tmp_path)).collect()
+    assert [(r.run_date, r.sender, r.total_sends, r.ip_list) for r in found] == [
+        (None, "a@one.gov.test", 21, ["10.0.0.1"])]
+
+
+def test_first_run_needs_no_ledger(spark, sf_small, tmp_path):
+    records = spark.read.parquet(f"{sf_small}/delivery_records.parquet")
+    records.write.parquet(str(tmp_path / "delivery_records.parquet"))
+    state = plans_ledger.ip_ledger_update(spark, str(tmp_path)).collect()
+    suspects = plans_ledger.suspect_list(spark, sf_small).select("sender_ip").distinct().count()
+    assert len(state) == suspects > 0
