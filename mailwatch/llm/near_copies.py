@@ -8,10 +8,11 @@ weighted Jaccard similarity as probability. A shingle stops as soon as its next
 every place's time, so a long text costs little more than one point per shingle.
 
 Texts that agree on a whole band of places are candidates. A band's group can be large, so its
-members are compared with two of them, not with each other: with the one that meets most other texts
-over all bands, which in a family of copies is the original, and with a random one. While a comparison
-finds a new link, groups that still hold several classes are tried again with another hub. Every comparison counts
-the shared shingles exactly. Links make classes by connected components, kept as tables throughout.
+members are first compared with two of them: with the one that meets most other texts over all bands,
+which in a family of copies is the original, and with a random one. That puts most copies in a class.
+Groups that still hold several classes are then cut into blocks of bounded size, and all texts of two
+blocks are compared at once, so that no candidates of different classes are left out. Every comparison
+counts the shared shingles exactly. Links make classes by connected components, kept as tables throughout.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ BANDS, BAND_PLACES = 32, 6
 _NEVER = np.iinfo(np.int64).max
 _TICKS = float(1 << 40)
 _TEXTS_AT_ONCE = 2000
+# Shingles of a block of texts; a short text counts as LEAST_BYTES, which bounds their number too.
+BLOCK_BYTES, LEAST_BYTES = 8 << 20, 16 << 10
+_COLUMNS = 4096
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +152,105 @@ def similar_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
             .select("doc", "hub", "bag", "hub_bag").mapInArrow(_overlaps, f"doc {kind}, hub {kind}"))
 
 
+def shared_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many elements each of the sets ``one`` shares with each of ``other``, as a matrix."""
+    a, b = np.concatenate(one), np.concatenate(other)
+    common = np.intersect1d(a, b)
+    shared = np.zeros((len(one), len(other)))
+
+    def places(sets: list[np.ndarray], elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        column = np.searchsorted(common, elements)
+        known = column < len(common)
+        known[known] = common[column[known]] == elements[known]
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[known]
+        order = np.argsort(column[known], kind="stable")
+        return row[order], column[known][order]
+
+    def dense(sets: list[np.ndarray], row: np.ndarray, column: np.ndarray, start: int) -> np.ndarray:
+        low, high = np.searchsorted(column, [start, start + _COLUMNS])
+        out = np.zeros((len(sets), min(_COLUMNS, len(common) - start)), np.float32)
+        out[row[low:high], column[low:high] - start] = 1
+        return out
+
+    left, right = places(one, a), places(other, b)
+    for start in range(0, len(common), _COLUMNS):
+        shared += dense(one, *left, start) @ dense(other, *right, start).T
+    return shared
+
+
+def spanning(similar: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Some of the links in a matrix of rows and columns, which join the same ones as all of them do."""
+    group = np.arange(similar.shape[1])
+    for row in np.flatnonzero(similar.any(axis=1)):
+        columns = np.flatnonzero(similar[row])
+        met, first = np.unique(group[columns], return_index=True)
+        yield from ((row, column) for column in columns[first])
+        group[np.isin(group, met)] = met[0]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``pair``, which follow each other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        pair = batch.column("pair").to_numpy()
+        cuts = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1), len(pair)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if start == end:
+                continue
+            if held and held[0].column("pair")[0].as_py() != pair[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in _runs(batches):
+        docs = run["doc"].combine_chunks()
+        bags = [np.frombuffer(bag.as_buffer(), np.uint32) for bag in run["bag"]]
+        second = run["second"].to_numpy()
+        rows, columns = np.flatnonzero(~second), np.flatnonzero(second)
+        within = not len(columns)
+        columns = rows if within else columns
+        shared = shared_counts([bags[i] for i in rows], [bags[i] for i in columns])
+        length = np.array([len(bag) for bag in bags])
+        similar = shared >= SIMILAR * (length[rows, None] + length[columns] - shared)
+        links = np.array([*spanning(np.triu(similar, 1) if within else similar)], np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([docs.take(pa.array(rows[links[:, 0]])), docs.take(pa.array(columns[links[:, 1]]))],
+                                         ["doc", "hub"])
+
+
+def links_between_classes(members: DataFrame, classes: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links (doc, hub) that join all similar texts of different ``classes`` which share a band.
+
+    A class too large for one block has blocks of its own; smaller ones share blocks. Two blocks of
+    one and the same class are not compared.
+    """
+    kind = members.schema["doc"].dataType.simpleString()
+    sizes = bags.select(F.col("doc_id").alias("doc"), F.greatest(F.length("bag"), F.lit(LEAST_BYTES)).alias("bytes"))
+    placed = settled(members.select("band", "doc").join(classes, "doc", "left").join(sizes.dropDuplicates(["doc"]), "doc")
+                     .withColumn("class", F.coalesce("class", "doc")))
+    held = settled(placed.groupBy("band", "class").agg(F.sum("bytes").alias("bytes")))
+    large = F.col("bytes") >= BLOCK_BYTES
+    several = held.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.when(~large, F.col("bytes"))).alias("rest")).where("n > 1")
+    parts = settled(held.join(several, "band").select("band", "class", large.alias("large"), F.ceil(
+        F.when(large, F.col("bytes")).otherwise(F.col("rest")) / BLOCK_BYTES).alias("parts")))
+    blocks = settled(placed.join(parts, ["band", "class"]).select("band", "doc", "class", F.when(
+        F.col("large"), F.xxhash64("class", F.pmod(F.xxhash64("doc"), "parts"))).otherwise(
+        F.pmod(F.xxhash64("class"), "parts")).alias("block")))
+    spans = settled(blocks.groupBy("band", "block").agg(F.min("class").alias("low"), F.max("class").alias("high")))
+    pairs = (spans.join(spans.toDF("band", "other", "other_low", "other_high"), "band")
+             .where("block <= other and least(low, other_low) <> greatest(high, other_high)")
+             .select("band", F.xxhash64("band", "block", "other").alias("pair"), F.explode(F.array_distinct(F.array(
+                 F.struct(F.col("block"), F.lit(False).alias("second")),
+                 F.struct(F.col("other").alias("block"), (F.col("block") != F.col("other")).alias("second"))))).alias("side"))
+             .select("band", "pair", "side.*"))
+    return (blocks.join(pairs, ["band", "block"]).select("pair", "second", "doc")
+            .join(bags.select(F.col("doc_id").alias("doc"), "bag"), "doc")
+            .repartition("pair").sortWithinPartitions("pair").mapInArrow(_block_links, f"doc {kind}, hub {kind}"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc`` and ``class``, the smallest id it is linked to over any number of ``links`` (doc, hub).
 
@@ -206,20 +309,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     links = settled(similar_pairs(members.join(hubs, "band").select("doc", F.explode(F.array("hub", "other_hub")).alias("hub"))
                                   .where("doc <> hub").distinct(), bags))
-    classes, turn, found = components(links), 0, True
-    while found:
-        turn += 1
-        placed = settled(members.select("band", "doc").join(classes, "doc", "left")
-                         .withColumn("class", F.coalesce("class", "doc")))
-        fresh = settled(placed.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("order"), F.col("doc").alias("hub"),
-                           F.col("class").alias("hub_class"))).alias("h"),
-            F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("band", "h.*"))
-        new = settled(similar_pairs(placed.join(fresh, "band").where("class <> hub_class")
-                                    .select("doc", "hub").distinct(), bags))
-        found = not new.isEmpty()
-        if found:
-            classes = joined_classes(classes, new)
+    classes = components(links)
+    # Two members have already been compared with each other.
+    classes = joined_classes(classes, settled(links_between_classes(members.where("n > 2"), classes, bags)))
     labelled = texts.select("text_key", "doc").join(classes, "doc", "left").select(
         "text_key", F.coalesce("class", "doc").alias("class_id"))
     return sketches.select("doc_id", "text_key").join(labelled, "text_key", "left").select(
