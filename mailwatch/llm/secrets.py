@@ -27,8 +27,9 @@ HEX = r"[0-9a-f]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Bits per character of a window: about half a bit below what random strings of the class reach.
-HEX_BITS = 3.0
+# Bits per character of a window by character class; of random strings as long as one window, one to
+# three in a hundred stay below. Digits count to every class; what fits none of the first three is mixed.
+CLASS_BITS = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Z0-9]+$": 3.34, r"^[a-z0-9]+$": 3.4}
 MIXED_BITS = 3.7
 # Plain words, placeholders, and one character or pair repeated over and over.
 ALLOWED = (r"^[A-Z]?[a-z]+$", r"^[A-Z]+$", r"(?i)example|placeholder|changeme", r"^(..?)\1+.?$")
@@ -109,10 +110,12 @@ def entropy_spans(text: Column) -> Column:
             hit = hit | value.rlike(pattern)
         return hit
 
+    def bits(value: Column) -> Column:
+        return F.coalesce(*[F.when(value.rlike(pattern), F.lit(least)) for pattern, least in CLASS_BITS.items()],
+                          F.lit(MIXED_BITS))
+
     strings = F.filter(matches(text, CANDIDATE, 3, "entropy"), lambda s: ~allowed(s["value"]))
-    parts = F.transform(strings, lambda s: F.struct(s.alias("string"), random_part(
-        s["value"], F.when(s["value"].rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS))
-        .otherwise(F.lit(MIXED_BITS))).alias("part")))
+    parts = F.transform(strings, lambda s: F.struct(s.alias("string"), random_part(s["value"], bits(s["value"])).alias("part")))
     return F.transform(F.filter(parts, lambda p: p["part"]["last"] > 0), lambda p: F.struct(
         (p["string"]["start"] + p["part"]["first"] - 1).alias("start"), p["string"]["kind_no"].alias("kind_no"),
         (p["string"]["start"] + p["part"]["last"]).alias("end"), p["string"]["kind"].alias("kind"),
