@@ -3,13 +3,16 @@
 Known shapes are password-like assignments, access-key ids and long hexadecimal strings. Beyond
 those, every long token-like string is scanned with a sliding window: the Shannon entropy of the
 window, kept up to date from the counts of the character that enters and the one that leaves, is
-held against the threshold of the string's character class. Strings on the allow-list are skipped.
+held against the threshold of the string's character class. Known shapes and allow-listed words are
+cut out first, and what remains around them is scanned. So are long runs of a single case, which have
+a class of their own in whatever path they stand.
 
 Everything is column expressions over one row at a time: no shuffle, so no key can be hot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +30,15 @@ HEX = r"[0-9a-f]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+ONE_CASE = r"(?<![A-Za-z0-9])(?:[a-z0-9]{20,}|[A-Z0-9]{20,})(?![A-Za-z0-9])"
 # Bits per character of a window by character class; of random strings as long as one window, one to
 # three in a hundred stay below. Digits count to every class; what fits none of the first three is mixed.
 CLASS_BITS = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Z0-9]+$": 3.34, r"^[a-z0-9]+$": 3.4}
 MIXED_BITS = 3.7
-# Plain words, placeholders, and one character or pair repeated over and over.
-ALLOWED = (r"^[A-Z]?[a-z]+$", r"^[A-Z]+$", r"(?i)example|placeholder|changeme", r"^(..?)\1+.?$")
+# Plain words, and one character or pair repeated over and over.
+ALLOWED = (r"^[A-Z]?[a-z]+$", r"^[A-Z]+$", r"^(..?)\1+.?$")
+# Placeholders anywhere in a string, the first of them a secret key that manuals print as a sample.
+PLACEHOLDER = r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|(?i:example|placeholder|changeme)"
 
 SPAN = "array<struct<start:bigint,kind_no:int,end:bigint,kind:string,value:string>>"
 
@@ -60,6 +66,15 @@ def matches(text: Column, pattern: str, kind_no: int, kind: str, present: str |
                   F.aggregate(pieces, start, step, lambda s: s["found"])).otherwise(none)
 
 
+def without(text: Column, pattern: str, cut: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """``text`` with blanks in place of the matches that ``cut`` picks, so that all else keeps its place."""
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    return F.when(text.rlike(pattern), F.array_join(F.transform(pieces, lambda p: F.concat(
+        p["gap"], F.coalesce(F.when(cut(p["value"]), F.repeat(F.lit(" "), F.length(p["value"]))).otherwise(p["value"]),
+                             F.lit("")))), "")).otherwise(text)
+
+
 def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
@@ -102,8 +117,8 @@ def random_part(value: Column, bits: Column) -> Column:
                        lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
-def entropy_spans(text: Column) -> Column:
-    """The random-looking parts of long token-like strings that are not on the allow-list."""
+def entropy_spans(text: Column, pattern: str) -> Column:
+    """The random-looking parts of the strings that match ``pattern`` and are not on the allow-list."""
     def allowed(value: Column) -> Column:
         hit = F.lit(False)
         for pattern in ALLOWED:
@@ -114,7 +129,7 @@ def entropy_spans(text: Column) -> Column:
         return F.coalesce(*[F.when(value.rlike(pattern), F.lit(least)) for pattern, least in CLASS_BITS.items()],
                           F.lit(MIXED_BITS))
 
-    strings = F.filter(matches(text, CANDIDATE, 3, "entropy"), lambda s: ~allowed(s["value"]))
+    strings = F.filter(matches(text, pattern, 3, "entropy"), lambda s: ~allowed(s["value"]))
     parts = F.transform(strings, lambda s: F.struct(s.alias("string"), random_part(s["value"], bits(s["value"])).alias("part")))
     return F.transform(F.filter(parts, lambda p: p["part"]["last"] > 0), lambda p: F.struct(
         (p["string"]["start"] + p["part"]["first"] - 1).alias("start"), p["string"]["kind_no"].alias("kind_no"),
@@ -127,17 +142,22 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``known`` and ``random``: the spans found in each text, in order of place.
 
     ``known`` holds the kinds assign, access and hex, which may overlap each other; ``random`` holds
-    entropy spans that no known one touches. Null and empty texts have none. Repeated rows are
+    the entropy spans in what remains without them. Null and empty texts have none. Repeated rows are
     scanned each for itself.
     """
-    text = body()
-    assign = F.filter(matches(text, ASSIGN, 0, "assign", ASSIGN_LONG),
-                      lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 12)
-    found = docs.select("doc_id", F.array_sort(F.concat(
-        assign, matches(text, ACCESS, 1, "access"), matches(text, HEX, 2, "hex"))).alias("known"),
-        entropy_spans(text).alias("random"))
-    return found.withColumn("random", F.filter("random", lambda r: ~F.exists(
-        "known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))))
+    def long_value(value: Column) -> Column:
+        return F.length(F.regexp_extract(value, ASSIGN, 2)) >= 12
+
+    text, rest = F.col("text"), F.col("rest")
+    found = docs.select("doc_id", body().alias("text")).select("doc_id", "text", F.filter(
+        matches(text, ASSIGN, 0, "assign", ASSIGN_LONG), lambda s: long_value(s["value"])).alias("assign"))
+    # Each cut is a column of its own, so that the next step doesn't repeat it.
+    return (found.select("doc_id", F.array_sort(F.concat(
+                "assign", matches(text, ACCESS, 1, "access"), matches(text, HEX, 2, "hex"))).alias("known"),
+                F.when(F.size("assign") > 0, without(text, ASSIGN, long_value)).otherwise(text).alias("rest"))
+            .select("doc_id", "known", without(rest, f"{ACCESS}|{HEX}|{PLACEHOLDER}").alias("rest"))
+            .select("doc_id", "known", entropy_spans(rest, ONE_CASE).alias("one_case"), without(rest, ONE_CASE).alias("rest"))
+            .select("doc_id", "known", F.array_sort(F.concat("one_case", entropy_spans(rest, CANDIDATE))).alias("random")))
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
