@@ -4,7 +4,9 @@ Centroids come from a bounded sample, split in halves until every part is equall
 to the list of its nearest centroid, and also to those of other centroids that are hardly further
 away, so that a neighbour just across a border is found. The centroids are small enough to be kept in
 memory as a graph in which each knows its nearest others; a search walks it from a few spread-out
-entries. A query reads the lists whose centroids are near in proportion to the nearest one.
+entries. A query reads all lists whose centroids are near in proportion to the nearest one, however
+many they are: among vectors without structure that is most of the table. Small lists are kept together
+in groups and read as one, so that a query isn't sent to each of them.
 
 Largest inner product becomes smallest distance with one more coordinate, which lifts all vectors to
 the same length. Equal vectors are one entry with its smallest ids, so a vector that fills a third of
@@ -33,7 +35,7 @@ FIT_ROWS, MOST_LISTS = 50_000, 2048
 # Extra lists of a boundary vector, and lists a query reads: by distance against the nearest centroid's.
 # The first few are read in any case, so that small tables give all that they have.
 COPIES, COPY_RATIO = 3, 1.05
-PROBES, PROBE_RATIO, LEAST_PROBES = 64, 1.6, 8
+PROBE_RATIO, LEAST_PROBES = 1.6, 8
 LINKS, ENTRIES = 16, 32
 PART_ROWS = 4096
 
@@ -46,6 +48,12 @@ class CentroidGraph:
     links: np.ndarray
     entries: np.ndarray
 
+    def ranked(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and distances of all centroids, nearest first, for each point."""
+        square = (points ** 2).sum(axis=1)[:, None] + (self.centroids ** 2).sum(axis=1) - 2 * points @ self.centroids.T
+        order = np.argsort(square, axis=1)
+        return order, np.sqrt(np.maximum(np.take_along_axis(square, order, 1), 0))
+
     def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and distances of about the nearest ``count`` centroids of each point.
 
@@ -120,10 +128,8 @@ def _lifted(points: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([points, rest[:, None]])
 
 
-def _listed(graph: CentroidGraph, longest: float, queries: bool) -> Callable:
-    """Adds ``list``: one row per posting list that a vector is kept in, or that a query reads."""
-    count, ratio = (PROBES, PROBE_RATIO) if queries else (COPIES + 1, COPY_RATIO)
-
+def _listed(graph: CentroidGraph, longest: float, queries: bool, together: int = 1) -> Callable:
+    """Adds ``list``: one row per group of ``together`` posting lists that a vector is kept in, or that a query reads."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -131,21 +137,31 @@ def _listed(graph: CentroidGraph, longest: float, queries: bool) -> Callable:
                 points = _matrix(part.column("embedding"))
                 if queries:
                     length = np.sqrt((points ** 2).sum(axis=1, keepdims=True))
-                    points = np.hstack([points / length * longest, np.zeros((len(points), 1))])
-                else:
-                    points = _lifted(points, longest)
-                numbers, far = graph.nearest(points, count)
-                near = far <= ratio * far[:, :1] + 1e-12
-                if queries:
+                    numbers, far = graph.ranked(np.hstack([points / length * longest, np.zeros((len(points), 1))]))
+                    near = far <= PROBE_RATIO * far[:, :1] + 1e-12
                     near[:, :LEAST_PROBES] = True
+                else:
+                    numbers, far = graph.nearest(_lifted(points, longest), COPIES + 1)
+                    near = far <= COPY_RATIO * far[:, :1] + 1e-12
                 row, column = np.nonzero(near & np.isfinite(far))
+                row, group = np.divmod(np.unique(row * len(graph.centroids) + numbers[row, column] // together), len(graph.centroids))
                 rows = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(numbers[row, column].astype(np.int32))],
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(group.astype(np.int32))],
                                                  [*rows.schema.names, "list"])
 
     return run
 
 
+def _smallest(values: np.ndarray, keep: int) -> np.ndarray:
+    """Columns of the ``keep`` smallest values of each row; of equal ones, the first."""
+    if values.shape[1] <= keep:
+        return np.argsort(values, axis=1, kind="stable")
+    top = np.argpartition(values, keep - 1, axis=1)[:, :keep]
+    tied = np.count_nonzero(values <= np.take_along_axis(values, top, 1).max(axis=1, keepdims=True), axis=1) > keep
+    top[tied] = np.argsort(values[tied], axis=1, kind="stable")[:, :keep]
+    return top
+
+
 def _best(keep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """For the queries and the entries of one part of a list: each query's best ids with their scores."""
     kind = pa.struct([("away", pa.float64()), ("vec_id", pa.int64())])
@@ -162,7 +178,7 @@ def _best(keep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         asked = _matrix(queries["embedding"].combine_chunks())
         for start in range(0, len(asked), 500):
             some = asked[start:start + 500]
-            top = np.argsort(-(some @ kept.T), axis=1, kind="stable")[:, :keep]
+            top = _smallest(-(some @ kept.T), keep)
             # Scored anew one by one, so that a pair has the same score in whatever list it meets.
             away = -(kept[top] * some[:, None]).sum(axis=2)
             many = counts[top.ravel()]
@@ -210,11 +226,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
                             F.lit(0.0).alias("score")).limit(0)
     graph = fit_centroids(_lifted(_matrix(rows), longest), min(MOST_LISTS, ceil(sqrt(count))))
 
-    postings = settled(entries.mapInArrow(_listed(graph, longest, False), "embedding array<double>, ids array<bigint>, list int"))
+    together = max(1, PART_ROWS * len(graph.centroids) // count)
+    postings = settled(entries.mapInArrow(_listed(graph, longest, False, together), "embedding array<double>, ids array<bigint>, list int"))
     sizes = settled(postings.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")))
     sizes = F.broadcast(sizes)  # at most MOST_LISTS rows
     asked = settled(whole.where(is_query).groupBy("embedding").agg(F.min("vec_id").alias("key")))
-    probes = asked.mapInArrow(_listed(graph, longest, True), "embedding array<double>, key bigint, list int").join(
+    probes = asked.mapInArrow(_listed(graph, longest, True, together), "embedding array<double>, key bigint, list int").join(
         sizes, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     stored = postings.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("embedding"), F.col("parts")).cast("int"))
     found = (probes.select("key", "embedding", "list", "part").groupBy("list", "part")

@@ -1,9 +1,10 @@
 """Nearest-vector search against brute force, with odd vectors."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from mailwatch.llm.neighbours import nearest_vectors
+from mailwatch.llm.neighbours import _lifted, _listed, fit_centroids, nearest_vectors
 
 SCHEMA = "vec_id bigint, embedding array<float>, list int, key string"
 
@@ -29,6 +30,25 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 20 * len(got)
 
 
+def test_queries_read_enough_of_many_lists():
+    points = np.random.default_rng(6).normal(size=(20_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = fit_centroids(_lifted(points, 1.0), 2048)
+
+    def lists(rows, queries):
+        batch = pa.RecordBatch.from_pydict({"embedding": pa.array(list(points[rows])), "row": rows})
+        out = np.zeros((len(points), len(graph.centroids)), bool)
+        for part in _listed(graph, 1.0, queries)(iter([batch])):
+            out[part.column("row").to_numpy(), part.column("list").to_numpy()] = True
+        return out
+
+    asked = np.arange(50)
+    near = np.argsort(-(points[asked] @ points.T), axis=1)[:, 1:21]
+    read, kept = lists(asked, True), lists(np.unique(near), False)
+    assert len(graph.centroids) == 2048
+    assert np.mean([(kept[near[i]] & read[i]).any(axis=1).mean() for i in asked]) >= 0.9
+
+
 def test_few_or_no_vectors(spark):
     two = spark.createDataFrame([(0, [1.0, 2.0], 1, ""), (1, [3.0, 1.0], 1, "")], SCHEMA)
     assert [tuple(r) for r in nearest_vectors(two, F.lit(True)).orderBy("query_id").collect()] == [(0, 1, 1, 5.0), (1, 1, 0, 5.0)]
