@@ -21,7 +21,6 @@ from mailwatch.operators.detect import _verdict_ctes, detection_sql
 from mailwatch.operators.extract import _classified_sql, _send_ts_sql
 from mailwatch.operators.feeds import FEED_CTES
 from mailwatch.operators.ledger import _LEDGER_CTES
-from mailwatch.operators.report import DOCUMENT
 from mailwatch.plans.detection import clean_deliveries
 from mailwatch.plans.extraction import fragments as log_fragments
 from mailwatch.plans.ledger import LedgerStore, run_ledger_stage
@@ -86,13 +85,22 @@ def ingest_log_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------------- detection
 
-def write_documents(docs: DataFrame, path: str, run_key: list[str]) -> None:
-    write_runs(docs.select(*run_key, "doc"), path, run_key, fmt="text")
+def write_documents(lines: DataFrame, path: str, run_key: list[str]) -> None:
+    """Write document lines in order: a run's files, one after another by name, are its document.
+
+    A large run is spread over many tasks. Missing text keys are written as empty ones, which go to the
+    same folder: for columns that can be NULL, Spark would sort again by the run alone.
+    """
+    texts = [key for key in run_key if lines.schema[key].dataType.typeName() == "string"]
+    order = [*run_key, "part", "name"]
+    rows = lines.withColumns({key: F.coalesce(key, F.lit("")) for key in texts})
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    write_runs(rows.select(*run_key, "line"), path, run_key, fmt="text", cluster=False)
 
 
 def read_documents(spark: SparkSession, path: str, run_key_schema: str) -> DataFrame:
     return (spark.read.schema(f"value string, {run_key_schema}").text(path)
-            .withColumnRenamed("value", "doc"))
+            .withColumnRenamed("value", "line"))
 
 
 COMPROMISE_COLUMNS = ["run_date", "account_key", "sender", "total_sends", "unique_recipients",
@@ -111,11 +119,12 @@ def compromise_detection(spark: SparkSession, tables_dir: str,
     rows = (extract.extract_rows(log_fragments(spark, tables_dir))
             .persist(StorageLevel.MEMORY_AND_DISK))
     key = ["run_date", "account_key"]
+    details = documents.suspect_details(rows, key).persist(StorageLevel.MEMORY_AND_DISK)
     path = os.path.join(out_dir, "suspicious_accounts")
     try:
-        docs = documents.suspect_documents(documents.suspect_details(rows, key), rows, key)
-        write_documents(docs, path, key)
+        write_documents(documents.suspect_documents(details, rows, key), path, key)
     finally:
+        details.unpersist()
         rows.unpersist()
     back = read_documents(spark, path, "run_date date, account_key string")
     return documents.parse_suspect_documents(back, key).select(*COMPROMISE_COLUMNS)
@@ -126,13 +135,14 @@ def suspect_doc_roundtrip(spark: SparkSession, tables_dir: str,
     """Suspicious senders of the record stream as one document per account and day, read back."""
     out_dir = out_dir or work_dir(spark, "suspect_documents")
     clean = clean_deliveries(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    details = documents.suspect_details(clean).persist(StorageLevel.MEMORY_AND_DISK)
     path = os.path.join(out_dir, "suspicious_accounts")
     try:
-        details = documents.suspect_details(clean)
         suspicious_runs = details.select(*detect.RUN_KEY).distinct()
         docs = documents.suspect_documents(details, suspicious_runs)
         write_documents(docs, path, list(detect.RUN_KEY))
     finally:
+        details.unpersist()
         clean.unpersist()
     back = read_documents(spark, path, "account_key string, run_date date")
     return documents.parse_suspect_documents(back).select(
@@ -178,11 +188,13 @@ def late_day_reprocess(spark: SparkSession, tables_dir: str,
 def enrich_runs(spark: SparkSession, new_ips: DataFrame, run_days: DataFrame,
                 assessment: DataFrame, path: str) -> DataFrame:
     """Write one enriched document per run day; returns the per-IP results read back."""
-    entries = documents.enriched_entries(new_ips.dropDuplicates(["run_date", "ip"]), assessment)
-    write_runs(documents.enriched_documents(entries, run_days), path, ["run_date"], fmt="text")
-    back = (spark.read.schema("value string, run_date date").text(path)
-            .select("run_date", F.explode(F.from_json("value", DOCUMENT)["ip_analysis"])
-                    .alias("ip", "e")))
+    entries = (documents.enriched_entries(new_ips.dropDuplicates(["run_date", "ip"]), assessment)
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        write_documents(documents.enriched_documents(entries, run_days), path, ["run_date"])
+    finally:
+        entries.unpersist()
+    back = documents.parse_enriched_documents(read_documents(spark, path, "run_date date"))
     return back.select(
         "run_date", "ip", F.col(f"e.{feeds.GEO}.status").alias("ipapi_status"),
         F.col(f"e.{feeds.ABUSE}.status").alias("abuse_status"),
@@ -315,10 +327,8 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
     stage("ledger", os.path.join(ledger_root, "days", f"run_date={day.isoformat()}"), ledger_stage)
     stage("enrich", enriched_path, enrich_stage)
 
-    scored = (spark.read.schema("value string, run_date date").text(enriched_path)
-              .where(F.col("run_date") == F.lit(day)))
-    entries = scored.select("run_date", F.explode(F.from_json("value", DOCUMENT)["ip_analysis"])
-                            .alias("ip", "e"))
+    scored = read_documents(spark, enriched_path, "run_date date").where(F.col("run_date") == F.lit(day))
+    entries = documents.parse_enriched_documents(scored)
     suspects = (read_suspects().where(F.col("run_date") == F.lit(day))
                 .select("run_date", "account_key", "sender", F.col("sender_ip").alias("ip")))
     return suspects.join(entries, ["run_date", "ip"]).select(
