@@ -157,12 +157,13 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """The mixed documents, columns as in ``docs``: shard by shard, each in random order.
 
-    A document taken twice has two rows. One that is cut holds its first words, joined by blanks,
-    and ``n_chars`` follows if there is such a column.
+    A document taken twice has two rows. The one where a source's target ends holds its text up to
+    the last word taken, and ``n_chars`` follows if there is such a column. Documents without words
+    add nothing to a source's share and aren't in the mix.
     """
     drawn = plan_mix(docs, weights, share).select("*", F.explode("mix.draws").alias("_draw"))
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1),
-                                 F.col("_draw.words").cast("int")), " ")
+    spaced = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    start = F.array_join(F.slice(spaced, F.lit(1), F.col("_draw.words").cast("int")), "")
     cut = F.col("_draw.words") < F.col("mix.size")
     columns = {"text": F.when(cut, start).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
