@@ -40,13 +40,16 @@ def page_responses(pages: DataFrame) -> DataFrame:
         F.lit("").alias("http_headers"), body("html").alias("payload"))
 
 
-def read_responses(spark: SparkSession, path: str, version: str = "WARC/1.0") -> DataFrame:
-    """The responses of the archive files under ``path``, plain or compressed, all of one ``version``.
+def read_responses(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
+    """The responses of the archive files under ``path``, plain or compressed, of any version 1.x.
 
-    ``complete`` is false where a record isn't as long as it says: the file ends early, has another
-    version, or a page itself holds the border between two records. A stated payload digest is kept.
+    ``complete`` is false where a record isn't as long as it says: the file ends early, or a page itself
+    holds the border between two records. That border is an empty line and ``WARC/1.``; where all records
+    have one ``version`` ("WARC/1.0"), naming it makes the border longer, so that fewer pages hold it. A
+    stated payload digest is kept.
     """
-    whole = spark.read.text(path, lineSep=f"{_GAP}{version}{_BREAK}").select(
+    border = f"{version}{_BREAK}" if version else "WARC/1."
+    whole = spark.read.text(path, lineSep=_GAP + border).select(
         F.substring_index("value", _GAP, 1).alias("header"), "value")
 
     def field(name: str) -> Column:

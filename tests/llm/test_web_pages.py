@@ -71,6 +71,18 @@ def test_archive_files_are_read_and_written_whole(spark, tmp_path, compression):
     assert len(text) == 6 and sum("\r\n\r\nüber uns" in t for t in text) == 1
 
 
+def test_archive_files_of_every_version_are_read(spark, tmp_path):
+    # Made-up records: one file of version 1.1, one that mixes versions.
+    def record(version, kind, number):
+        return (f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{number}>\r\nContent-Length: 22\r\n\r\n"
+                f"HTTP/1.1 200 OK\r\n\r\np{number:02}\r\n\r\n")
+
+    (tmp_path / "new.warc").write_bytes("".join(record("1.1", "response" if n else "warcinfo", n) for n in range(3)).encode())
+    (tmp_path / "both.warc").write_bytes((record("1.0", "response", 3) + record("1.1", "response", 4) + record("1.0", "response", 5)).encode())
+    rows = warc.read_responses(spark, str(tmp_path)).collect()
+    assert sorted((r.record_id, r.payload, r.complete) for r in rows) == [(f"<{n}>", f"p{n:02}", True) for n in range(1, 6)]
+
+
 # A few made-up words for each language.
 WORDS = {"de": "und der nicht straße über schön wird", "en": "the and which thing would through there",
          "es": "que los señor está muy también donde", "fr": "les où très être cette dans voilà"}
