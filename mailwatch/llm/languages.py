@@ -24,6 +24,9 @@ from mailwatch.llm.words import mix
 from mailwatch.sources.tables import DOCUMENTS, PAGES, read_table
 
 LANGUAGES = ("de", "en", "es", "fr")
+# Country suffixes of each language; countries with several languages are left out.
+SUFFIXES = {"de": ("de", "at", "li"), "en": ("uk", "us", "ie", "au", "nz"), "fr": ("fr", "mc"),
+            "es": ("es", "mx", "ar", "cl", "pe", "uy", "ve", "ec", "cr", "gt", "cu")}
 RUN, PLACES = 4, 1 << 15
 # How much likelier a true declaration or suffix is than a false one, and how many pages a host or
 # domain must have before its own share outweighs the level above.
@@ -95,9 +98,10 @@ def page_languages(pages: DataFrame, docs: DataFrame, languages: tuple[str, ...]
     read = pages.select("page_id", F.regexp_extract(url, r"^[a-z]+://(?:[^/?#@]*@)?([^/:?#]+)", 1).alias("host"),
                         declared.alias("declared"), readable_text("html").alias("text")).mapInArrow(
         _likelihoods(letter_model(docs, languages)), schema)
+    suffix = F.regexp_extract("host", r"\.([a-z]+)\.?$", 1)
     scored = settled(read.select("page_id", "host", F.substring_index("host", ".", -2).alias("domain"), *[
         (F.col("likelihood")[i] + F.when(F.col("declared") == languages[i], DECLARED).otherwise(0.0)
-         + F.when(F.col("host").endswith(f".{languages[i]}"), SUFFIX).otherwise(0.0)).alias(f"score{i}") for i in each]))
+         + F.when(suffix.isin(*SUFFIXES.get(languages[i], (languages[i],))), SUFFIX).otherwise(0.0)).alias(f"score{i}") for i in each]))
 
     own = _shares([F.col(f"score{i}") for i in each])
     hosts = settled(scored.groupBy("host", "domain").agg(

@@ -103,3 +103,10 @@ def test_languages_fuse_text_markup_address_and_host(spark):
     assert {n: found[n] for n, *_ in rows} == {n: lang for n, _, _, lang in rows}
     assert languages.page_languages(pages.limit(0), docs).count() == 0
     assert languages.page_languages(pages, docs.limit(0)).count() == len(got)
+
+
+def test_country_suffixes_speak_for_a_language(spark):
+    hosts = {"a.co.uk": "en", "b.us": "en", "c.ie": "en", "d.at": "de", "e.de": "de", "f.com.mx": "es", "g.com.ar": "es", "h.fr": "fr"}
+    pages = spark.createDataFrame([(host, f"http://{host}/", "") for host in hosts], "page_id string, url string, html string")
+    docs = spark.createDataFrame([], "text string, lang string")
+    assert {r.page_id: r.lang for r in languages.page_languages(pages, docs).collect()} == hosts
