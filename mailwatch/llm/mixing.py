@@ -8,8 +8,10 @@ twice, and only the one at the end of a source's share is cut.
 The taken stream is counted in blocks, and the blocks are dealt to the output shards by a splitting
 tree: a node's blocks are halved, and how many blocks of each source go left is a multivariate
 hypergeometric draw, as if the blocks had been shuffled and cut in two. The tree holds counts only
-(one number per source and node). A source's blocks, permuted, then fill its quotas shard by shard,
-and each shard puts its documents in random order.
+(one number per source and node). A source's blocks, permuted, then fill its quotas shard by shard:
+a document gets the words that lie in blocks with a quota, and the shard of the first of them. Each
+shard puts its documents in random order, in as many slices as its size asks for, so no task grows
+with the input.
 
 A source's positions are running sums over ``LANES`` hash lanes and then inside each lane, so a
 source with a third of all rows is no larger a task than any other.
@@ -31,6 +33,8 @@ MOST_PASSES = 2
 LANES = 1024
 BLOCK_WORDS = 2048
 TREE_LEVELS = 6
+# Words that one task puts in order, about 200 MB of text.
+SLICE_WORDS = 32_000_000
 # A prime that steps through a source's blocks in scattered order.
 STRIDE = 1_000_003
 
@@ -119,7 +123,7 @@ def shard_quotas(targets: DataFrame, levels: int = TREE_LEVELS, block_words: int
 
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """``docs`` with ``mix``: size, source_size, target, and ``draws``, the places it gets in the mix.
+    """``docs`` with ``mix``: size, source_size, target, total (of all targets), and ``draws``, its places in the mix.
 
     Each draw is (shard, place, words): ``words`` is below the document's size only where the
     source's target cuts it. Null texts are empty, null sources are one source, repeated rows are
@@ -134,6 +138,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     targets = settled(source_targets(
         lanes.groupBy("source").agg(F.sum("lane_size").alias("source_size")), weights, share))
     shares = settled(targets.join(shard_quotas(targets), "number", "left")
+                     .withColumn("total", F.sum("target").over(Window.partitionBy()))
                      .withColumn("name", name).drop("source"))
     before = Window.partitionBy("name").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     starts = settled(lanes.select("name", "lane", F.coalesce(F.sum("lane_size").over(before), F.lit(0)).alias("lane_start")))
@@ -143,37 +148,47 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
               .withColumn("start", F.col("lane_start") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(small_side(shares), "name"))
 
+    # The blocks with a quota end here; the last of them is as long as the target leaves it.
+    quota_end = F.least(F.element_at("filled", -1) * BLOCK_WORDS, F.round("target").cast("bigint"))
+
     def draw(turn: Column) -> Column:
         at = F.col("start") + turn * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least("size", F.round("target").cast("bigint") - at))
-        block = F.pmod(F.floor(at / BLOCK_WORDS) * STRIDE + F.col("number"), "blocks")
+        words = F.greatest(F.lit(0), F.least("size", quota_end - at))
+        # A source without words has no blocks.
+        block = F.pmod(F.floor(at / BLOCK_WORDS) * STRIDE + F.col("number"), F.nullif("blocks", F.lit(0)))
         return F.struct(F.size(F.filter("filled", lambda n: n <= block)).alias("shard"),
                         F.xxhash64("order", turn, F.lit("place")).alias("place"), words.alias("words"))
 
     draws = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)), draw), lambda d: d["words"] > 0)
-    return placed.select("row.*", F.struct("size", "source_size", "target", draws.alias("draws")).alias("mix"))
+    return placed.select("row.*", F.struct("size", "source_size", "target", "total", draws.alias("draws")).alias("mix"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """The mixed documents, columns as in ``docs``: shard by shard, each in random order.
+    """The mixed documents, columns as in ``docs``: shard by shard, each in random order by slices.
 
     A document taken twice has two rows. The one where a source's target ends holds its text up to
     the last word taken, and ``n_chars`` follows if there is such a column. Documents without words
     add nothing to a source's share and aren't in the mix.
     """
-    drawn = plan_mix(docs, weights, share).select("*", F.explode("mix.draws").alias("_draw"))
+    # Sizes of sources are on every row, so a shard's share of all words needs no count of its own.
+    planned = plan_mix(docs, weights, share)
+    drawn = planned.select("*", F.explode("mix.draws").alias("_draw"))
+    slices = F.ceil(F.col("mix.total") / 2 ** TREE_LEVELS / SLICE_WORDS)
+    part = F.pmod(F.hash("_draw.place"), F.greatest(slices, F.lit(1)).cast("int"))
     spaced = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     start = F.array_join(F.slice(spaced, F.lit(1), F.col("_draw.words").cast("int")), "")
     cut = F.col("_draw.words") < F.col("mix.size")
     columns = {"text": F.when(cut, start).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(cut, F.length(start)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return (drawn.withColumns(columns).repartition("_draw.shard")
-            .sortWithinPartitions("_draw.shard", "_draw.place").select(*docs.columns))
+    return (drawn.withColumns(columns).withColumn("_slice", part).repartition("_draw.shard", "_slice")
+            .sortWithinPartitions("_draw.shard", "_slice", "_draw.place").select(*docs.columns))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document of the whole table: its size, its source's size and target, and the words taken."""
+    """Per document of the whole table: its size, its source's size and target, the words taken, and the
+    output shards they go to."""
     planned = plan_mix(read_table(spark, tables_dir, DOCUMENTS))
     taken = F.aggregate("mix.draws", F.lit(0).cast("bigint"), lambda total, d: total + d["words"])
-    return planned.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"))
+    return planned.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"),
+                          F.col("mix.draws.shard").alias("shards"))
