@@ -4,21 +4,26 @@ The stage keeps its state as append-only, day-partitioned Parquet folders under
 
 * ``seed/``                 the ledger as it was before the first processed day
 * ``inputs/run_date=D/``    R(D): the day's suspicious-sender IPs with their (account, sender) pairs
-* ``days/run_date=D/``      one row per IP of R(D): ``is_new`` and, for repeats, ``occurrences``
-
-A day's folder is written by one job; its committed ``_SUCCESS`` marks the day done. The day's
-new-IP list is its ``is_new`` rows (the folder exists even when there are none), the master list is
-the seed plus every ``is_new`` row, and a counter is the seed counter plus the occurrences of its
-repeats: an upsert without rewriting any table. Processing D reads only days before D, so re-running
-D rewrites its own folder with the same rows (a no-op), a stopped run resumes at the first day
-without a marker, and no folder is ever overwritten while it is being read.
+* ``days/run_date=D/``      one row per IP of R(D): ``is_new`` and, for repeats, ``occurrences``;
+                          and one row without an IP, whose ``basis`` says what the day was worked out from
+
+A day's folder is written by one job, whose ``_SUCCESS`` commits it. The day's new-IP list is its
+``is_new`` rows (the folder exists even when there are none), the master list is the seed plus every
+``is_new`` row, and a counter is the seed counter plus the occurrences of its repeats: an upsert
+without rewriting any table. A day's ``basis`` is a digest of R(D) and of the basis of the day
+before. If records land late for any day, processed or not, the basis of that day and of all later
+ones no longer fits, and they are processed again, so the state is always that of a fresh run.
+Everything else is left as it is: a rerun without new records does nothing, and a stopped run resumes
+where it was. Processing D reads only days before D, so no folder is overwritten while it is read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +72,7 @@ def ip_master_after(spark: SparkSession, tables_dir: str) -> DataFrame:
 class LedgerStore:
     """Day-partitioned ledger state under ``root`` (see the module docstring)."""
 
-    DAY_SCHEMA = "ip string, is_new boolean, occurrences bigint, run_date date"
+    DAY_SCHEMA = "ip string, is_new boolean, occurrences bigint, basis string, run_date date"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -95,24 +100,28 @@ class LedgerStore:
             (ledger_table.select("ip", "first_run", "known_count")
              .write.mode("overwrite").parquet(self._path("seed")))
 
-    def is_done(self, day: dt.date) -> bool:
-        return self._exists(os.path.join(self._path("days", day), "_SUCCESS"))
+    def bases(self) -> dict[dt.date, str]:
+        """What each finished day was worked out from; one small row per day."""
+        rows = self._read("days", self.DAY_SCHEMA).where(F.col("ip").isNull()).select("run_date", "basis").collect()
+        return {r.run_date: r.basis for r in rows if self._exists(os.path.join(self._path("days", r.run_date), "_SUCCESS"))}
 
     def days(self) -> DataFrame:
-        return self._read("days", self.DAY_SCHEMA)
+        return self._read("days", self.DAY_SCHEMA).where(F.col("ip").isNotNull()).drop("basis")
 
     def master_before(self, day: dt.date) -> DataFrame:
         seed = self.spark.read.parquet(self._path("seed")).select("ip")
         appended = self.days().where((F.col("run_date") < F.lit(day)) & F.col("is_new"))
         return seed.unionByName(appended.select("ip"))
 
-    def process_day(self, day: dt.date, day_ips: DataFrame) -> None:
+    def process_day(self, day: dt.date, day_ips: DataFrame, basis: str) -> None:
         """One run day in one job: ``day_ips`` is (ip, pairs) of R(day)."""
         seen = self.master_before(day).select("ip", F.lit(True).alias("seen"))
         tagged = (day_ips.join(seen, "ip", "left")
                   .select("ip", F.col("seen").isNull().alias("is_new"),
                           F.when(F.col("seen").isNotNull(), F.col("pairs") + 1).alias("occurrences")))
-        tagged.write.mode("overwrite").parquet(self._path("days", day))
+        mark = self.spark.range(1).select(F.lit(basis).alias("basis"))
+        (tagged.unionByName(mark, allowMissingColumns=True).write.mode("overwrite")
+         .parquet(self._path("days", day)))
 
     def new_ips(self) -> DataFrame:
         """Every processed day's new-IP list."""
@@ -139,25 +148,33 @@ class LedgerStore:
 
 def run_ledger_stage(spark: SparkSession, suspects: DataFrame, ledger_table: DataFrame,
                      root: str, until: dt.date | None = None) -> LedgerStore:
-    """Replay run days in date order (up to ``until``), resuming after the last finished day.
+    """Replay run days in date order (up to ``until``), from the first day that is new or has changed.
 
-    Each call stores the IP lists of the days that are not finished, day-partitioned under
-    ``inputs/``, so days that land after an earlier call are taken in and each day reads only its own
-    partition. The day list is one small row per day.
+    The IP lists of the days to process are stored day-partitioned under ``inputs/``, so each day reads only its
+    own partition. Days after ``until`` are processed only if they were before.
     """
     store = LedgerStore(spark, root)
     store.seed(ledger_table)
-    inputs = store._path("inputs")
-    finished = store.days().select("run_date").distinct()
-    write_runs(ledger.run_ips(suspects).join(finished, "run_date", "left_anti"), inputs, ["run_date"], balance=True)
+    current = ledger.run_ips(suspects).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        marks = {r.run_date: f"{r.n} {r.mark}" for r in current.groupBy("run_date").agg(
+            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("ip", "pairs")).alias("mark")).collect()}
+        stored, basis, todo = store.bases(), "", {}
+        for day in sorted({*marks, *stored}):
+            if until is not None and day > until and day not in stored:
+                continue
+            basis = hashlib.sha256(f"{basis} {day} {marks.get(day)}".encode()).hexdigest()
+            if stored.get(day) != basis:
+                todo[day] = basis
+        if todo:
+            inputs = current.where(F.col("run_date").isin(list(todo)))
+            write_runs(inputs, store._path("inputs"), ["run_date"], balance=True)
+    finally:
+        current.unpersist()
     r = store._read("inputs", "ip string, pairs bigint, run_date date")
-    days = sorted(row.run_date for row in r.select("run_date").distinct().collect())
-    for day in days:
-        if until is not None and day > until:
-            break
-        if store.is_done(day):
-            continue
-        store.process_day(day, r.where(F.col("run_date") == F.lit(day)).select("ip", "pairs"))
+    for day, basis in todo.items():
+        ips = r.where((F.col("run_date") == F.lit(day)) & F.lit(day in marks))
+        store.process_day(day, ips.select("ip", "pairs"), basis)
     return store
 
 

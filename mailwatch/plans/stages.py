@@ -43,8 +43,8 @@ def ingest_logs(fragments: DataFrame, out_dir: str) -> DataFrame:
     once (kept in memory and disk for the three sinks, without the HTML of good rows; a lost block is
     recomputed from the files). Every sink is partitioned by run and file. Deliveries and quarantine
     are rebalanced, so small files share writers and a large one is split over several; the checks
-    (one row per file) are hash-clustered. Ingesting a file again replaces that file's rows, and leaves
-    those of other files of the same run.
+    (one row per file) are hash-clustered. Ingesting a file again replaces that file's rows, also when none
+    are left, and leaves those of other files of the same run.
     """
     spark = fragments.sparkSession
     run_key = ["run_date", "account_key", "source_file"]
@@ -56,17 +56,23 @@ def ingest_logs(fragments: DataFrame, out_dir: str) -> DataFrame:
         kept = c.where(F.col("reason").isNull()).select(
             "frag_id", "event", "sender", "sender_ip", "recipient", "send_time", "send_ts",
             "result", *run_key)
-        write_runs(kept, os.path.join(out_dir, "deliveries"), run_key, balance=True)
+        write_runs(kept, os.path.join(out_dir, "deliveries"), run_key, balance=True, runs=c)
         dropped = c.where(F.col("reason").isNotNull()).select(
             "frag_id", "line_no", "reason", "html", *run_key)
-        write_runs(dropped, os.path.join(out_dir, "quarantine"), run_key, balance=True)
+        write_runs(dropped, os.path.join(out_dir, "quarantine"), run_key, balance=True, runs=c)
         # One row per file: no folder can be skewed, and hash clustering keeps the many small
         # folders spread over all writers (a rebalance would coalesce them into one task).
         quality = extract.quality_counts(c, run_key)
         write_runs(quality, os.path.join(out_dir, "quality"), run_key)
     finally:
         c.unpersist()
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(os.path.join(out_dir, "deliveries"))
+    stored = spark.read.schema(DELIVERY_SCHEMA).parquet(os.path.join(out_dir, "deliveries"))
+    return stored.where(F.col("frag_id").isNotNull())
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The dropped fragments of all ingested files, with the reason for each."""
+    return spark.read.parquet(os.path.join(out_dir, "quarantine")).where(F.col("frag_id").isNotNull())
 
 
 def log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -265,16 +271,20 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
     """All stages for one day over all accounts, restartable: finished stages are skipped.
 
     Stage outputs live under ``out_dir``; a stage whose output has committed is not run again, so
-    calling the job again after a stop resumes at the first unfinished stage. The ledger is
-    replayed for every run day up to ``day`` (earlier days first), so days may be run in any order.
+    calling the job again after a stop resumes at the first unfinished stage. Outputs are kept by day
+    and by the records they were made from: once more records have landed, the stages run again. The
+    ledger is replayed from the first day that changed, so days may be run in any order.
     """
     out_dir = out_dir or work_dir(spark, "daily_threat_run")
     run_id = run_id or uuid.uuid4().hex
     log = RunLog(spark, os.path.join(out_dir, "run_log"), run_id, day)
-    # Kept per day, so that a later day on the same folder sees the records that landed since.
-    clean_path = os.path.join(out_dir, "clean", f"day={day.isoformat()}")
-    suspects_path = os.path.join(out_dir, "suspect_ips", f"day={day.isoformat()}")
-    enriched_path = os.path.join(out_dir, "enriched", f"day={day.isoformat()}")
+    landed = read_table(spark, tables_dir, DELIVERY_RECORDS).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("record_id"))).first()
+    version = os.path.join(f"day={day.isoformat()}", "records={}_{}".format(*landed))
+    clean_path = os.path.join(out_dir, "clean", version)
+    suspects_path = os.path.join(out_dir, "suspect_ips", version)
+    ledger_path = os.path.join(out_dir, "ledger_done", version)
+    enriched_path = os.path.join(out_dir, "enriched", version)
 
     def stage(name: str, done_path: str, action):
         if is_done(spark, done_path):
@@ -324,7 +334,7 @@ def daily_threat_run(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
 
     stage("clean", clean_path, clean_stage)
     stage("detect", suspects_path, detect_stage)
-    stage("ledger", os.path.join(ledger_root, "days", f"run_date={day.isoformat()}"), ledger_stage)
+    stage("ledger", ledger_path, ledger_stage)
     stage("enrich", enriched_path, enrich_stage)
 
     scored = read_documents(spark, enriched_path, "run_date date").where(F.col("run_date") == F.lit(day))

@@ -1,7 +1,8 @@
 """File sources and sinks: raw HTML logs in, partitioned Parquet / JSON / CSV / text out.
 
 Sinks overwrite only the partitions present in the data they write (dynamic partition overwrite),
-so re-running one run, file or day replaces exactly its own output and nothing else.
+so re-running one run, file or day replaces exactly its own output and nothing else. A run that has
+no rows any more is replaced by one row of nulls, which readers leave out.
 """
 
 from __future__ import annotations
@@ -36,10 +37,27 @@ def is_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/" + DONE_MARKER)
 
 
+def emptied_runs(df: DataFrame, runs: DataFrame, path: str, partition_by: list[str], fmt: str) -> DataFrame:
+    """Keys of those ``runs`` that have rows at ``path`` and none in ``df``.
+
+    NULL and empty text keys share a folder, so they count as equal.
+    """
+    def keys(table: DataFrame) -> DataFrame:
+        return table.select(*[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_{k}") for k in partition_by])
+
+    both = [f"_{k}" for k in partition_by]
+    stored = df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*partition_by).distinct()
+    stored = stored.select("*", *[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_{k}") for k in partition_by])
+    return stored.join(keys(runs), both, "left_semi").join(keys(df), both, "left_anti").select(*partition_by)
+
+
 def write_runs(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-               cluster: bool = True, balance: bool = False, **options) -> None:
+               cluster: bool = True, balance: bool = False, runs: DataFrame | None = None, **options) -> None:
     """Write ``df`` partitioned by run columns, replacing only the runs it contains.
 
+    ``runs`` holds the keys of all runs that ``df`` was made from. Those of them that were stored earlier
+    and have no rows now get one row of nulls in place of their old ones.
+
     Three layouts:
 
     * ``cluster`` (default): rows hash-clustered by the run columns, one file per run. Right for
@@ -49,6 +67,8 @@ def write_runs(df: DataFrame, path: str, partition_by: list[str], fmt: str = "pa
       files), so a hot account never lands in one writer task. Right for bulk tables.
     * neither: rows written by the tasks that hold them.
     """
+    if runs is not None and path_exists(df.sparkSession, path):
+        df = df.unionByName(emptied_runs(df, runs, path, partition_by, fmt), allowMissingColumns=True)
     if balance:
         data = df.hint("rebalance", *partition_by)
     elif cluster:

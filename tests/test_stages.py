@@ -84,6 +84,22 @@ def test_log_files_are_replaced_one_by_one(spark, tmp_path):
         want[0], (first.name, "d@one.gov.test", "x@example.org", "2026-03-07", "gov-one")]
 
 
+def test_a_file_without_good_rows_leaves_none(spark, tmp_path):
+    # Two made-up exports; the first loses its only good row, then its only bad one.
+    logs, out = tmp_path / "logs", str(tmp_path / "out")
+    logs.mkdir()
+    good, bad = _log_row("a@one.gov.test", "x@example.org"), _log_row("nobody", "z@example.org")
+    first = logs / "26-03-07_gov-one.html"
+    first.write_text(good + bad)
+    (logs / "26-03-07_gov-two.html").write_text(good)
+    assert stages.ingest_log_files(spark, str(logs), out).count() == 2
+    first.write_text(bad)
+    assert [r.source_file for r in stages.ingest_log_files(spark, str(first), out).collect()] == ["26-03-07_gov-two.html"]
+    first.write_text(good)
+    assert stages.ingest_log_files(spark, str(first), out).count() == 2
+    assert stages.read_quarantine(spark, out).where("reason <> 'bad_event'").count() == 0
+
+
 def test_senders_of_undated_logs_are_reported(spark, tmp_path):
     # A made-up log whose name has no date; one sender with 21 deliveries is over the volume limit.
     rows = [(i, "export_gov-one.html", i, _log_row("a@one.gov.test", "x@example.org")) for i in range(21)]
@@ -100,3 +116,16 @@ def test_first_run_needs_no_ledger(spark, sf_small, tmp_path):
     state = plans_ledger.ip_ledger_update(spark, str(tmp_path)).collect()
     suspects = plans_ledger.suspect_list(spark, sf_small).select("sender_ip").distinct().count()
     assert len(state) == suspects > 0
+
+
+def test_daily_run_takes_in_records_that_land_later(spark, sf_small, tmp_path):
+    day, tables = dt.date(2026, 3, 1), tmp_path / "tables"
+    records = spark.read.parquet(f"{sf_small}/delivery_records.parquet")
+    for name in ("ip_ledger", "feed_payloads"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(str(tables / f"{name}.parquet"))
+    records.where("record_id % 3 > 0").write.parquet(str(tables / "delivery_records.parquet"))
+    before = stages.daily_threat_run(spark, str(tables), day, out_dir=str(tmp_path / "out")).collect()
+    records.where("record_id % 3 = 0").write.mode("append").parquet(str(tables / "delivery_records.parquet"))
+    got = stages.daily_threat_run(spark, str(tables), day, out_dir=str(tmp_path / "out")).collect()
+    fresh = stages.daily_threat_run(spark, sf_small, day, out_dir=str(tmp_path / "fresh")).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, fresh)) != sorted(map(repr, before))
