@@ -52,7 +52,10 @@ def _strings(*names: str) -> T.StructType:
 
 
 ABUSE_BODY = T.StructType([T.StructField("data", _strings(
-    "abuseConfidenceScore", "totalReports", "countryCode", "isp", "isWhitelisted", "usageType"))])
+    "abuseConfidenceScore", "totalReports", "countryCode", "isp", "isWhitelisted", "usageType",
+    "lastReportedAt"))])
+# Abuse reports older than this don't count against an address.
+REPORT_DAYS = 90
 
 SCAN_BODY = T.StructType([T.StructField("data", T.StructType([
     T.StructField("attributes", T.StructType([
@@ -212,7 +215,7 @@ def ip_assessment(payloads: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS)
     service = F.col("service")
     per_ip = (latest
               .select("ip",
-                      F.when(service == ABUSE, F.struct(*_abuse_fields())).alias("abuse"),
+                      F.when(service == ABUSE, F.struct(*_abuse_fields(), _last_report())).alias("abuse"),
                       F.when(service == SCAN, F.struct(*_scan_fields())).alias("scan"),
                       F.when(service == GEO, F.struct(*_geo_fields())).alias("geo"))
               .groupBy("ip")
@@ -221,6 +224,23 @@ def ip_assessment(payloads: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS)
     return score_columns(per_ip, weights)
 
 
+def _last_report() -> Column:
+    at = F.from_json("body", ABUSE_BODY)["data"]["lastReportedAt"]
+    return at.try_cast("timestamp").cast("date").alias("last_report")
+
+
+def without_old_reports(assessment: DataFrame, day: Column, days: int = REPORT_DAYS) -> DataFrame:
+    """``assessment`` scored again as if abuse reports older than ``days`` before ``day`` didn't exist.
+
+    Without a ``day`` all reports count.
+    """
+    abuse, none = F.col("abuse"), F.lit(0).cast("bigint")
+    old = (F.date_diff(day, abuse["last_report"]) > days) & (abuse["status"] == "checked")
+    cleared = abuse.withField("abuse_confidence_score", none).withField("total_reports", none)
+    scored = ("raw_score", "threat_score", "risk_level", "risk_factors", "ipapi_status", "abuse_status", "vt_status")
+    return score_columns(assessment.drop(*scored).withColumn("abuse", F.when(old, cleared).otherwise(abuse)))
+
+
 def score_columns(per_ip: DataFrame, w: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Threat score from per-ip service structs ``abuse``, ``scan``, ``geo`` (NULL = not asked)."""
     abuse_ok = F.coalesce(F.col("abuse.status") == "checked", F.lit(False))

@@ -82,7 +82,7 @@ def write_runs(df: DataFrame, path: str, partition_by: list[str], fmt: str = "pa
     writer.save(path)
 
 
-def read_html_logs(spark: SparkSession, path: str) -> DataFrame:
+def read_html_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Saved delivery screens as row fragments ``(frag_id, source_file, line_no, html)``.
 
     Files are split on ``</tr>`` as they are read, so a large file is processed by many tasks and
