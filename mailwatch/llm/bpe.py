@@ -30,7 +30,8 @@ from mailwatch.llm.common import body
 from mailwatch.sources.tables import DOCUMENTS, read_table
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 400_000
+# A worker remembers so many words, none of them longer than LONG_WORD characters.
+KNOWN_WORDS, LONG_WORD = 400_000, 64
 _END = "\n"
 _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 # Characters that Python takes for white space and the vocabulary's own pattern does not.
@@ -115,9 +116,10 @@ class WordEncoder:
     def _encode_part(self, part: str) -> bytes:
         """Ids of a text between white space, as little-endian 32-bit integers."""
         found = array("I", [i for word in self.words_in(part) for i in self.encode_word(word)]).tobytes()
-        if len(self.known) >= KNOWN_WORDS:
-            self.known.clear()
-        self.known[part] = found
+        if len(part) <= LONG_WORD:
+            if len(self.known) >= KNOWN_WORDS:
+                self.known.clear()
+            self.known[part] = found
         return found
 
     def encode(self, text: str) -> bytes:
