@@ -36,7 +36,7 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # At most this many pairs of tokens can each hold more than one in as many of all links.
 COMMON_PAIRS = 200_000
 # A worker takes rows together up to so many bytes of text; a longer text is taken by itself.
-PART_BYTES = 8_000_000
+PART_BYTES = 2_000_000
 WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 ALIGNED = "n_a bigint, n_b bigint, groups string, links array<struct<a:int,b:int,n:bigint>>"
