@@ -88,7 +88,11 @@ def latest_responses(payloads: DataFrame) -> DataFrame:
     usable, the latest of all. Rows are hash-partitioned on ``ip`` first, so the per-ip assessment
     that follows reuses this partitioning instead of shuffling again.
     """
-    pick = F.max(F.struct("usable", "fetched_at", "payload_id", "http_status", "body"))
+    return _chosen(payloads, "http_status", "body")
+
+
+def _chosen(payloads: DataFrame, *details: str) -> DataFrame:
+    pick = F.max(F.struct("usable", "fetched_at", "payload_id", *details))
     return (responses(payloads).repartition("ip")
             .groupBy("ip", "service")
             .agg(pick.alias("pick"), F.count(F.lit(1)).alias("responses"))
@@ -96,8 +100,8 @@ def latest_responses(payloads: DataFrame) -> DataFrame:
 
 
 def feed_latest(payloads: DataFrame) -> DataFrame:
-    return latest_responses(payloads).select("ip", "service", "payload_id", "usable",
-                                             "fetched_at", "responses")
+    """Which response was chosen; the response bodies themselves aren't shuffled."""
+    return _chosen(payloads).select("ip", "service", "payload_id", "usable", "fetched_at", "responses")
 
 
 def _fetch_error() -> Column:

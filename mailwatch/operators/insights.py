@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailwatch.functions.text import nonempty
@@ -123,30 +123,79 @@ def heavy_senders(deliveries: DataFrame, share: float = 0.01) -> DataFrame:
             .where((F.col("est_sends") > 0) & (F.col("est_sends") >= F.lit(share * total / 2))))
 
 
-def sender_sessions(deliveries: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sending sessions per (account, sender): runs of deliveries less than ``gap`` apart.
+SESSION_PARTS = ("account_key string, sender string, slot bigint, recipient string, first timestamp, "
+                 "last timestamp, sends bigint, errors bigint")
 
-    Deliveries in one time slot as wide as the gap always share a session, so they are summed up per
-    slot and recipient first. Only slots are then put in order, a number bounded by time and not by
-    how much a sender sends.
-    """
+
+def session_slot(at: Column, gap_seconds: int = SESSION_GAP_SECONDS) -> Column:
+    """Number of the time slot, as wide as the gap, that holds ``at``."""
+    return F.floor(F.unix_micros(at) / F.lit(gap_seconds * 1_000_000))
+
+
+def part_totals() -> list[Column]:
+    """What a session part sums up over its deliveries."""
+    return [F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("sends"),
+            F.count_if(F.col("event") == "error").alias("errors")]
+
+
+def with_session_start(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``parts`` with the first delivery time of the session that each belongs to."""
     keys = ["account_key", "sender"]
     gap = gap_seconds * 1_000_000
-    slot = F.floor(F.unix_micros("event_ts") / F.lit(gap)).alias("slot")
-    parts = deliveries.groupBy(*keys, slot, nonempty(F.col("recipient")).alias("recipient")).agg(
-        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("sends"),
-        F.count_if(F.col("event") == "error").alias("errors"))
     slots = parts.groupBy(*keys, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy(*keys).orderBy("slot")
     silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     starts = slots.withColumn("start", F.when(silence.isNull() | (silence >= gap), F.col("first")))
     starts = starts.select(*keys, "slot", F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
-    return parts.join(starts, [*keys, "slot"]).groupBy(*keys, "session_start").agg(
+    return parts.join(starts, [*keys, "slot"])
+
+
+def sum_sessions(placed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session from parts that know their session's start."""
+    return placed.groupBy("account_key", "sender", "session_start").agg(
         (F.max("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
         F.sum("sends").alias("sends"), F.sum("errors").alias("errors"),
         F.count_distinct("recipient").alias("recipients"))
 
 
+def sender_sessions(deliveries: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sending sessions per (account, sender): runs of deliveries less than ``gap`` apart.
+
+    Deliveries in one time slot as wide as the gap always share a session, so they are summed up per
+    slot and recipient first. Only slots are then put in order, a number bounded by time and not by
+    how much a sender sends.
+    """
+    parts = deliveries.groupBy("account_key", "sender", session_slot(F.col("event_ts"), gap_seconds).alias("slot"),
+                               nonempty(F.col("recipient")).alias("recipient")).agg(*part_totals())
+    return sum_sessions(with_session_start(parts, gap_seconds), gap_seconds)
+
+
+def sender_country_jumps(deliveries: DataFrame, places: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Senders whose consecutive deliveries come from two countries less than ``gap_minutes`` apart.
+
+    ``places`` is the normalised geolocation feed. Deliveries from addresses of unknown country are
+    left out, as if they didn't exist. A sender's deliveries are cut into time slices as long as the
+    gap, and each slice also gets the last delivery of the slice before: no earlier one can be part
+    of a jump. So a task holds one slice of a busy sender, never all its mail.
+    """
+    known = places.where((F.col("status") == "checked") & (F.col("country_code") != "Unknown"))
+    keys = ["account_key", "sender"]
+    gap = gap_minutes * 60 * 1_000_000
+    rows = (deliveries.join(known.select(F.col("ip").alias("sender_ip"), "country_code"), "sender_ip")
+            .select(*keys, F.floor(F.unix_micros("event_ts") / F.lit(gap)).alias("slice"), "run_date",
+                    F.struct("event_ts", "record_id", "country_code").alias("at")))
+    before = rows.groupBy(*keys, "slice").agg(F.max("at").alias("at")).select(
+        *keys, (F.col("slice") + 1).alias("slice"), F.lit(None).cast("date").alias("run_date"), "at")
+    previous = F.lag("at").over(Window.partitionBy(*keys, "slice").orderBy("at.event_ts", "at.record_id"))
+    jumps = (rows.unionByName(before).withColumn("previous", previous)
+             .where(F.col("run_date").isNotNull() & (F.col("at.country_code") != F.col("previous.country_code"))
+                    & (F.unix_micros("at.event_ts") - F.unix_micros("previous.event_ts") < gap)))
+    pairs = F.collect_set(F.array("previous.country_code", "at.country_code"))
+    return jumps.groupBy("account_key", "run_date", "sender").agg(
+        F.count(F.lit(1)).alias("jumps"), F.array_sort(F.array_distinct(F.flatten(pairs))).alias("countries"),
+        F.min("at.event_ts").alias("first_jump"))
+
+
 def account_day_baseline(profile: DataFrame, days: int = 14, factor: int = 3) -> DataFrame:
     """Each sender's day against its account's usual volume and error rate on the ``days`` before.
 
@@ -223,6 +272,22 @@ FROM profile p LEFT JOIN profile b ON b.account_key IS NOT DISTINCT FROM p.accou
 GROUP BY p.account_key, p.run_date, p.sender""")
 
 
+def country_jumps_sql() -> str:
+    feed_ctes = feed_sql("").strip()[len("WITH "):].rstrip()
+    return (detection_sql("").rstrip() + ",\n" + feed_ctes + """
+SELECT account_key, run_date, sender, count(*) AS jumps,
+       list_sort(list_distinct(flatten(list([before, country_code])))) AS countries, min(event_ts) AS first_jump
+FROM (SELECT d.*, g.country_code, lag(g.country_code) OVER w AS before, lag(event_ts) OVER w AS before_ts
+      FROM delivery_clean d JOIN geo g ON g.ip = d.sender_ip
+      WHERE g.status = 'checked' AND g.country_code <> 'Unknown'
+      WINDOW w AS (PARTITION BY account_key, sender ORDER BY event_ts, record_id))
+WHERE country_code <> before AND event_ts - before_ts < INTERVAL 60 MINUTE
+GROUP BY ALL""")
+
+
+SENDER_COUNTRY_JUMPS_SQL = country_jumps_sql()
+
+
 def exposure_sql() -> str:
     """Suspicious senders joined with feed scores: detection and feed statements combined."""
     detection = detection_sql("").rstrip()

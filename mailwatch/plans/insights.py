@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailwatch.operators import detect, feeds, insights
+from mailwatch.operators import detect, escalations, feeds, insights, report
 from mailwatch.plans.detection import clean_deliveries
-from mailwatch.plans.feeds import assessment
+from mailwatch.plans.feeds import assessment, payloads
 from mailwatch.plans.ledger import split
+from mailwatch.sources.tables import REPORT_ARCHIVE, THREAT_REPORTS, read_table
 
 
 def shared_source_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +48,18 @@ def sender_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_day_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sender days far above their own account's volume or error rate of the two weeks before."""
     return insights.account_day_baseline(detect.sender_profile(clean_deliveries(spark, tables_dir)))
+
+
+def sender_country_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Senders whose mail comes from two countries within an hour."""
+    places = feeds.normalise_geo(feeds.latest_responses(payloads(spark, tables_dir)))
+    return insights.sender_country_jumps(clean_deliveries(spark, tables_dir), places)
+
+
+def risk_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported addresses whose risk level has risen since their last report."""
+    reported = escalations.last_reported(
+        read_table(spark, tables_dir, REPORT_ARCHIVE),
+        report.enriched_flatten(read_table(spark, tables_dir, THREAT_REPORTS)))
+    return escalations.risk_escalations(reported, feeds.ip_threat_score(assessment(spark, tables_dir)),
+                                        feeds.feed_latest(payloads(spark, tables_dir)))

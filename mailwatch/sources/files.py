@@ -37,6 +37,16 @@ def is_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/" + DONE_MARKER)
 
 
+def done_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` that are marked done, in order."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()]
+    return sorted(name for name in names if is_done(spark, f"{path.rstrip('/')}/{name}"))
+
+
 def emptied_runs(df: DataFrame, runs: DataFrame, path: str, partition_by: list[str], fmt: str) -> DataFrame:
     """Keys of those ``runs`` that have rows at ``path`` and none in ``df``.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from mailwatch.operators import detect, extract, feeds, insights, ledger, report
+from mailwatch.operators import detect, escalations, extract, feeds, insights, ledger, report
 from mailwatch.plans import detection, extraction, reporting
 from mailwatch.plans import feeds as feed_jobs
 from mailwatch.plans import insights as insight_jobs
@@ -63,6 +63,9 @@ PAIRS = [
     (insight_jobs.sender_threat_exposure, insights.SENDER_THREAT_EXPOSURE_SQL),
     (insight_jobs.sender_sessions, insights.SENDER_SESSIONS_SQL),
     (insight_jobs.account_day_baseline, insights.ACCOUNT_DAY_BASELINE_SQL),
+    (extraction.delivery_history, extract.DELIVERY_HISTORY_SQL),
+    (insight_jobs.sender_country_jumps, insights.SENDER_COUNTRY_JUMPS_SQL),
+    (insight_jobs.risk_escalations, escalations.RISK_ESCALATIONS_SQL),
 ]
 
 
