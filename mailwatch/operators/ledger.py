@@ -112,3 +112,8 @@ IP_MASTER_AFTER_SQL = ledger_sql("SELECT ip, first_run FROM master")
 IP_LEDGER_UPDATE_SQL = ledger_sql(
     "SELECT m.ip, m.first_run, coalesce(c.known_count, 0) AS known_count, "
     "coalesce(c.runs_seen, 0) AS runs_seen FROM master m LEFT JOIN counts c USING (ip)")
+
+LEDGER_COMPACTION_SQL = detection_sql("""
+SELECT ip, first_run, known_count, CAST(NULL AS DATE) AS added_on FROM ip_ledger UNION ALL
+SELECT sender_ip, CAST(min(event_ts) AS DATE), NULL, CAST(min(ingest_ts) AS DATE) FROM delivery_clean
+WHERE sender_ip <> '' AND sender_ip NOT IN (SELECT ip FROM ip_ledger) GROUP BY sender_ip""")

@@ -31,7 +31,8 @@ from mailwatch.operators import detect, ledger
 from mailwatch.plans.detection import clean_deliveries
 from mailwatch.session import work_dir
 from mailwatch.sources.files import write_runs
-from mailwatch.sources.tables import read_ledger
+from mailwatch.sources.tables import DELIVERY_RECORDS, read_ledger, read_table
+from mailwatch.streaming.ledger import StreamLedger
 
 
 def suspect_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,3 +185,22 @@ def ip_ledger_update(spark: SparkSession, tables_dir: str, root: str | None = No
     store = run_ledger_stage(spark, suspect_list(spark, tables_dir),
                              read_ledger(spark, tables_dir), root)
     return store.state()
+
+
+def ledger_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream ledger after taking in one arrival day at a time, compacted after each.
+
+    Every day compares with a single table, the ledger version that the day before left.
+    """
+    root = work_dir(spark, "ledger_compaction")
+    arrivals = os.path.join(root, "arrivals")
+    clean = detect.delivery_clean(read_table(spark, tables_dir, DELIVERY_RECORDS), extra=("ingest_ts",))
+    (clean.select("sender_ip", "event_ts", "ingest_ts", F.to_date("ingest_ts").alias("arrived"))
+     .hint("rebalance", "arrived").write.partitionBy("arrived").parquet(arrivals))
+    landed = spark.read.parquet(arrivals)
+    store = StreamLedger(spark, read_ledger(spark, tables_dir), os.path.join(root, "appended"))
+    days = sorted(r.arrived for r in landed.select("arrived").distinct().collect())
+    for number, day in enumerate(days):
+        store.append_batch(landed.where(F.col("arrived") == day), number)
+        store.compact()
+    return store.current()

@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from mailwatch.streaming import detection, ledger
+from mailwatch.operators.feeds import DEFAULT_WEIGHTS
+from mailwatch.streaming import alerts, detection, ledger, sessions
 from mailwatch.streaming.records import CLEAN_COLUMNS, clean_record_stream, read_record_stream
 
 PROGRESS_SCHEMA = ("query string, batch_id bigint, input_rows bigint, dropped_late bigint, "
@@ -158,13 +160,47 @@ def new_ips(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def keep_ledger(spark: SparkSession, landing: str, landed: DataFrame, out_dir: str,
-                files_per_batch: int = 8, every: str | None = None
+                files_per_batch: int = 8, every: str | None = None, compact_every: int | None = None
                 ) -> tuple[StreamingQuery, ledger.StreamLedger]:
-    """Append each micro-batch's unknown addresses to the ledger kept under ``out_dir``."""
+    """Append each micro-batch's unknown addresses to the ledger kept under ``out_dir``.
+
+    With ``compact_every``, the appends are folded into a new ledger version after every so many batches.
+    """
     store = ledger.StreamLedger(spark, landed, os.path.join(out_dir, "appended"))
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        store.append_batch(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
+
+    clean = clean_record_stream(read_record_stream(spark, landing, files_per_batch))
+    query = start(clean.select("sender_ip", "event_ts", "ingest_ts"), out_dir, "ledger_upkeep", every,
+                  for_each_batch=take_batch)
+    return query, store
+
+
+def track_sessions(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 8,
+                   every: str | None = None) -> tuple[StreamingQuery, sessions.SessionStore]:
+    """Sending sessions of every sender, each written once it is final."""
+    store = sessions.SessionStore(spark, os.path.join(out_dir, "sessions"))
+    clean = clean_record_stream(read_record_stream(spark, landing, files_per_batch))
+    return start(sessions.session_parts(clean), out_dir, "sender_sessions", every,
+                 for_each_batch=store.take_batch), store
+
+
+def watch_bad_ips(spark: SparkSession, landing: str, scores: DataFrame, out_dir: str,
+                  threshold: float = DEFAULT_WEIGHTS.high, files_per_batch: int = 8, every: str | None = None
+                  ) -> tuple[StreamingQuery, alerts.BadIpAlerts]:
+    """Alert when an account sends from an address whose threat score reaches ``threshold``.
+
+    The watch list is taken from ``scores`` when the job starts; start it again to renew the list.
+    """
+    path = os.path.join(out_dir, "watched", uuid.uuid4().hex)
+    scores.where(F.col("threat_score") >= threshold).select("ip", "threat_score", "risk_level").write.parquet(path)
+    store = alerts.BadIpAlerts(spark, spark.read.parquet(path), out_dir)
     clean = clean_record_stream(read_record_stream(spark, landing, files_per_batch))
-    query = start(clean.select("sender_ip", "event_ts"), out_dir, "ledger_upkeep", every,
-                  for_each_batch=store.append_batch)
+    query = start(clean.select("account_key", "sender", "sender_ip", "event_ts"), out_dir, "bad_ip_alerts", every,
+                  for_each_batch=store.take_batch)
     return query, store
 
 

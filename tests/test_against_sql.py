@@ -36,6 +36,7 @@ PAIRS = [
     (ledger_jobs.ip_occurrences, ledger.IP_OCCURRENCES_SQL),
     (ledger_jobs.ip_known_counts, ledger.IP_KNOWN_COUNTS_SQL),
     (ledger_jobs.ip_master_after, ledger.IP_MASTER_AFTER_SQL),
+    (ledger_jobs.ledger_compaction, ledger.LEDGER_COMPACTION_SQL),
     (reporting.enriched_flatten, report.ENRICHED_FLATTEN_SQL),
     (reporting.by_risk, report.BY_RISK_SQL),
     (reporting.by_country, report.BY_COUNTRY_SQL),
