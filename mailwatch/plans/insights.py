@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailwatch.operators import detect, escalations, feeds, insights, report
+from mailwatch.operators import detect, escalations, feeds, insights, reach, report
 from mailwatch.plans.detection import clean_deliveries
 from mailwatch.plans.feeds import assessment, payloads
 from mailwatch.plans.ledger import split
+from mailwatch.session import work_dir
 from mailwatch.sources.tables import REPORT_ARCHIVE, THREAT_REPORTS, read_table
 
 
@@ -63,3 +64,14 @@ def risk_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
         report.enriched_flatten(read_table(spark, tables_dir, THREAT_REPORTS)))
     return escalations.risk_escalations(reported, feeds.ip_threat_score(assessment(spark, tables_dir)),
                                         feeds.feed_latest(payloads(spark, tables_dir)))
+
+
+def sender_reach(spark: SparkSession, tables_dir: str, periods: tuple[int, ...] = (7, 30),
+                 out_dir: str | None = None) -> DataFrame:
+    """Distinct recipients and source addresses per sender over the last days, from day summaries.
+
+    The summaries stay in ``out_dir``, where ``reach.read_days`` finds them for other periods.
+    """
+    out_dir = out_dir or work_dir(spark, "sender_reach")
+    reach.store_days(clean_deliveries(spark, tables_dir), out_dir)
+    return reach.sender_reach(reach.read_days(spark, out_dir), periods)
