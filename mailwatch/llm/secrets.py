@@ -27,8 +27,9 @@ ASSIGN_LONG = _KEY + r"[A-Za-z0-9+/_.=-]{12}"
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
+# Characters of a long string that are scanned together.
+PIECE = 200
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ONE_CASE = r"(?<![A-Za-z0-9])(?:[a-z0-9]{20,}|[A-Z0-9]{20,})(?![A-Za-z0-9])"
 # Bits per character of a window by character class; of random strings as long as one window, one to
@@ -79,42 +80,56 @@ def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
 
-def random_part(value: Column, bits: Column) -> Column:
-    """First and last character (1-based) of the windows with at least ``bits`` of entropy.
+def _times(character: Column, text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, character, F.lit("")))
+
+
+def _piece_part(piece: Column, bits: Column) -> Column:
+    """``random_part`` of one short piece.
 
     With ``n`` the count of each character in the window, the entropy is
-    ``log2(WINDOW) - sum(n * log2(n)) / WINDOW``; a step changes at most two of the counts.
+    ``log2(WINDOW) - sum(n * log2(n)) / WINDOW``. A step changes at most two of the counts, those of the
+    characters that enter and leave, so the sum is kept up to date and never formed anew.
     """
-    def code(at: Column) -> Column:
-        return F.position(F.substr(value, at, F.lit(1)), F.lit(ALPHABET))
-
     def step(state: Column, at: Column) -> Column:
-        enters = code(at)
-        leaves = F.when(at > WINDOW, code(at - WINDOW)).otherwise(F.lit(0))
-        moved = F.transform(
-            F.array(F.struct(enters.alias("enters"), leaves.alias("leaves"))), lambda m: F.struct(
-                F.transform(state["counts"], lambda n, k: n + (k + 1 == m["enters"]).cast("int")
-                            - (k + 1 == m["leaves"]).cast("int")).alias("counts"),
-                m["enters"].alias("enters"), m["leaves"].alias("leaves")))[0]
-        return F.transform(F.array(moved), lambda m: _scored(state, m, at))[0]
-
-    def _scored(state: Column, m: Column, at: Column) -> Column:
-        def change(code_: Column) -> Column:
-            return F.when(code_ > 0, _weight(F.get(m["counts"], code_ - 1))
-                          - _weight(F.get(state["counts"], code_ - 1))).otherwise(F.lit(0.0))
-
-        total = state["total"] + F.when(m["enters"] == m["leaves"], F.lit(0.0)).otherwise(
-            change(m["enters"]) + change(m["leaves"]))
-        hot = (at >= WINDOW) & (F.lit(log2(WINDOW)) - total / WINDOW >= bits)
+        stays = F.substr(piece, F.greatest(at - WINDOW + 1, F.lit(1)), F.least(at, F.lit(WINDOW)) - 1)
+        entered = _times(F.substr(piece, at, F.lit(1)), stays)
+        left = _times(F.substr(piece, at - WINDOW, F.lit(1)), stays)
+        total = state["total"] + (_weight(entered + 1) - _weight(entered) + F.when(
+            at > WINDOW, _weight(left) - _weight(left + 1)).otherwise(F.lit(0.0)))
+
+        def marked(now: Column) -> Column:
+            hot = (at >= WINDOW) & (F.lit(log2(WINDOW)) - now / WINDOW >= bits)
+            return F.struct(now.alias("total"),
+                            F.when(hot & (state["first"] == 0), at - WINDOW + 1).otherwise(state["first"]).alias("first"),
+                            F.when(hot, at).otherwise(state["last"]).alias("last"))
+
+        return F.transform(F.array(total), marked)[0]
+
+    empty = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(piece)), empty, step)
+
+
+def random_part(value: Column, bits: Column) -> Column:
+    """First and last character (1-based) of the windows with at least ``bits`` of entropy.
+
+    The string is scanned in pieces, each with the characters after it that its last windows reach into,
+    so that the time grows with the string's length and not with its square.
+    """
+    cut = F.lit(f"(.{{1,{PIECE}}})(?=(.{{0,{WINDOW - 1}}}))")
+    pieces = F.arrays_zip(F.regexp_extract_all(value, cut, F.lit(1)).alias("own"),
+                          F.regexp_extract_all(value, cut, F.lit(2)).alias("after"))
+    parts = F.transform(pieces, lambda p, i: F.struct(
+        (i * PIECE).alias("offset"), F.transform(F.array(F.concat(p["own"], p["after"])),
+                                                 lambda piece: _piece_part(piece, bits))[0].alias("part")))
+
+    def join(so_far: Column, p: Column) -> Column:
+        found = p["part"]["last"] > 0
         return F.struct(
-            m["counts"].alias("counts"), total.alias("total"),
-            F.when(hot & (state["first"] == 0), at - WINDOW + 1).otherwise(state["first"]).alias("first"),
-            F.when(hot, at).otherwise(state["last"]).alias("last"))
+            F.when(found & (so_far["first"] == 0), p["offset"] + p["part"]["first"]).otherwise(so_far["first"]).alias("first"),
+            F.when(found, p["offset"] + p["part"]["last"]).otherwise(so_far["last"]).alias("last"))
 
-    empty = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(0).alias("first"), F.lit(0).alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), empty, step,
-                       lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+    return F.aggregate(parts, F.struct(F.lit(0).alias("first"), F.lit(0).alias("last")), join)
 
 
 def entropy_spans(text: Column, pattern: str) -> Column:
@@ -130,7 +145,10 @@ def entropy_spans(text: Column, pattern: str) -> Column:
                           F.lit(MIXED_BITS))
 
     strings = F.filter(matches(text, pattern, 3, "entropy"), lambda s: ~allowed(s["value"]))
-    parts = F.transform(strings, lambda s: F.struct(s.alias("string"), random_part(s["value"], bits(s["value"])).alias("part")))
+    # The threshold is a field of its own: within the scan, it would be worked out anew for every character.
+    rated = F.transform(strings, lambda s: F.struct(s.alias("string"), bits(s["value"]).alias("bits")))
+    parts = F.transform(rated, lambda r: F.struct(
+        r["string"].alias("string"), random_part(r["string"]["value"], r["bits"]).alias("part")))
     return F.transform(F.filter(parts, lambda p: p["part"]["last"] > 0), lambda p: F.struct(
         (p["string"]["start"] + p["part"]["first"] - 1).alias("start"), p["string"]["kind_no"].alias("kind_no"),
         (p["string"]["start"] + p["part"]["last"]).alias("end"), p["string"]["kind"].alias("kind"),
