@@ -23,7 +23,6 @@ from mailwatch.llm.web_text import readable_text
 from mailwatch.llm.words import mix
 from mailwatch.sources.tables import DOCUMENTS, PAGES, read_table
 
-LANGUAGES = ("de", "en", "es", "fr")
 # Country suffixes of each language; countries with several languages are left out.
 SUFFIXES = {"de": ("de", "at", "li"), "en": ("uk", "us", "ie", "au", "nz"), "fr": ("fr", "mc"),
             "es": ("es", "mx", "ar", "cl", "pe", "uy", "ve", "ec", "cr", "gt", "cu")}
@@ -58,7 +57,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["lang", "place", "n"])
 
 
-def letter_model(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> np.ndarray:
+def labelled_languages(docs: DataFrame) -> tuple[str, ...]:
+    """Every language that ``docs`` are labelled with; without labels, those known by country suffixes."""
+    found = docs.where(F.col("lang") != "").select("lang").distinct().collect()
+    return tuple(sorted(row.lang for row in found)) or tuple(sorted(SUFFIXES))
+
+
+def letter_model(docs: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """Log-likelihood of every table place (rows) in every language (columns), from all of ``docs``."""
     counted = docs.where(F.col("lang").isin(*languages)).select("lang", body().alias("text")).mapInArrow(
         _count, "lang string, place bigint, n bigint").groupBy("lang", "place").agg(F.sum("n").alias("n"))
@@ -85,12 +90,13 @@ def _shares(scores: list[Column]) -> list[Column]:
     return [p / reduce(add, parts) for p in parts]
 
 
-def page_languages(pages: DataFrame, docs: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
-    """``page_id``, ``lang`` and its ``probability`` for every row of ``pages``.
+def page_languages(pages: DataFrame, docs: DataFrame, languages: tuple[str, ...] | None = None) -> DataFrame:
+    """``page_id``, ``lang`` and its ``probability`` for every row of ``pages``, repeated rows included.
 
     A page without text goes by its declaration, address and host; without those, by the most common
-    language. Languages other than ``languages`` are not told apart.
+    language. The languages are those that ``docs`` are labelled with, or only the given ``languages``.
     """
+    languages = languages or labelled_languages(docs)
     each = range(len(languages))
     url, html = F.lower(body("url")), body("html")
     declared = F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2})""", 1))

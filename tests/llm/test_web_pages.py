@@ -110,3 +110,11 @@ def test_country_suffixes_speak_for_a_language(spark):
     pages = spark.createDataFrame([(host, f"http://{host}/", "") for host in hosts], "page_id string, url string, html string")
     docs = spark.createDataFrame([], "text string, lang string")
     assert {r.page_id: r.lang for r in languages.page_languages(pages, docs).collect()} == hosts
+
+
+def test_languages_come_from_the_labels(spark):
+    words = {**WORDS, "pt": "não você então também isso uma são"}
+    docs = spark.createDataFrame([(f"{text} {text}", lang) for lang, text in words.items()] * 9, "text string, lang string")
+    pages = [(lang, f"http://{lang}.test/", f"<p>{text} {text}") for lang, text in words.items()]
+    got = languages.page_languages(spark.createDataFrame(pages * 2, "page_id string, url string, html string"), docs).collect()
+    assert len(got) == 2 * len(words) and all(r.page_id == r.lang for r in got)
