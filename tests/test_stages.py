@@ -129,3 +129,11 @@ def test_daily_run_takes_in_records_that_land_later(spark, sf_small, tmp_path):
     got = stages.daily_threat_run(spark, str(tables), day, out_dir=str(tmp_path / "out")).collect()
     fresh = stages.daily_threat_run(spark, sf_small, day, out_dir=str(tmp_path / "fresh")).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, fresh)) != sorted(map(repr, before))
+
+
+def test_files_on_storage_do_not_grow_with_the_number_of_logs(spark, tmp_path):
+    # 60 made-up logs of one day, each of another account, with one delivery.
+    rows = [(i, f"26-03-07_gov-{i}.html", 1, _log_row(f"a@a{i}.gov.test", "x@example.org")) for i in range(60)]
+    logs = spark.createDataFrame(rows, "frag_id bigint, source_file string, line_no int, html string")
+    assert stages.ingest_logs(logs, str(tmp_path)).count() == 60
+    assert len(list((tmp_path / "deliveries").rglob("*.parquet"))) < 20
