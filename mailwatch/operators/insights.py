@@ -75,12 +75,20 @@ def sender_threat_exposure(suspicious: DataFrame, ips: DataFrame, scores: DataFr
 
 
 def approx_sender_profile(deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Sender profile with HyperLogLog distinct counts (relative standard deviation ``rsd``)."""
+    """Sender profile with HyperLogLog distinct counts (relative standard deviation ``rsd``).
+
+    A sketch of few values takes few bytes, so memory follows the values counted and not the number of senders.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(nonempty(F.col(column)), registers))
+
     return deliveries.groupBy(*SENDER_KEY).agg(
         F.count(F.lit(1)).alias("total_sends"),
         F.count_if(F.col("event") == "error").alias("total_errors"),
-        F.approx_count_distinct(nonempty(F.col("recipient")), rsd).alias("approx_recipients"),
-        F.approx_count_distinct(nonempty(F.col("sender_ip")), rsd).alias("approx_ips"))
+        distinct("recipient").alias("approx_recipients"),
+        distinct("sender_ip").alias("approx_ips"))
 
 
 def _misra_gries(k: int):
