@@ -42,3 +42,11 @@ def test_suspicious_senders_have_a_line_each(spark, tmp_path):
                      "__HIVE_DEFAULT_PARTITION__": {"z@a.test": {"total_sends": 3}}}
     back = documents.parse_suspect_documents(stages.read_documents(spark, str(tmp_path), "account_key string"), ["account_key"])
     assert {(r.account_key, r.sender, r.total_sends) for r in back.collect()} == {tuple(r)[:3] for r in details.collect()}
+
+
+def test_many_small_documents_are_written_by_many_tasks(spark, tmp_path):
+    runs = spark.range(40).select(F.concat(F.lit("gov-"), "id").alias("account_key"))
+    lines = runs.select("account_key", F.lit(0).alias("part"), F.lit("").alias("name"), F.lit("{}").alias("line"))
+    stages.write_documents(lines, str(tmp_path), ["account_key"])
+    files = list(tmp_path.glob("account_key=*/part-*"))
+    assert len(files) == 40 and len({f.name for f in files}) > 1
