@@ -37,7 +37,10 @@ FIT_ROWS, MOST_LISTS = 50_000, 2048
 COPIES, COPY_RATIO = 3, 1.05
 PROBE_RATIO, LEAST_PROBES = 1.6, 8
 LINKS, ENTRIES = 16, 32
-PART_ROWS = 4096
+# Rows of a list part: each part returns its best for every query, so few large parts leave little to merge.
+PART_ROWS = 16_384
+# Scores worked out at a time.
+SCORES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -176,8 +179,9 @@ def _best(keep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         counts, at, ids = ids.value_lengths().to_numpy(), ids.offsets.to_numpy(), ids.values.to_numpy()
         kept = _matrix(entries["embedding"].combine_chunks())[order]
         asked = _matrix(queries["embedding"].combine_chunks())
-        for start in range(0, len(asked), 500):
-            some = asked[start:start + 500]
+        step = max(1, SCORES // len(kept))
+        for start in range(0, len(asked), step):
+            some = asked[start:start + step]
             top = _smallest(-(some @ kept.T), keep)
             # Scored anew one by one, so that a pair has the same score in whatever list it meets.
             away = -(kept[top] * some[:, None]).sum(axis=2)
