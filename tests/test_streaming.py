@@ -154,3 +154,19 @@ def test_every_batch_is_logged(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert jobs.late_rows(log).first().input_rows == 5
+
+
+def test_stream_state_is_no_wider_than_the_cores_need(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "clean")
+    _land(spark, landing, [_records()[0]])
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        query = jobs.ingest_records(spark, landing, out)
+        jobs.drain(spark, query, out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    widths = {op.numShufflePartitions for op in query.lastProgress.stateOperators}
+    assert widths == {2 * spark.sparkContext.defaultParallelism}
+    assert jobs.read_sink(spark, out).count() == 27
