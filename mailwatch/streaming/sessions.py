@@ -52,7 +52,7 @@ class SessionStore:
             if newest is None:
                 return
             complete = F.timestamp_seconds(F.lit((newest + 1) * SESSION_GAP_SECONDS))
-            placed = with_session_start(self.open.before(batch_id).unionByName(parts)).persist()
+            placed = with_session_start(parts.unionByName(self.open.before(batch_id))).persist()
             sessions = sum_sessions(placed)
             (sessions.where(F.col("session_end") <= complete)
              .write.mode("overwrite").parquet(os.path.join(self.final, f"batch_id={batch_id}")))
