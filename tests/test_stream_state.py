@@ -101,3 +101,20 @@ def test_ledger_versions_survive_stops_and_new_appends(spark, tmp_path):
     for number in (0, 1):  # folded appends are no longer read
         shutil.rmtree(os.path.join(store.path, f"batch_id={number}"))
     assert rows() == want
+
+
+def test_state_lies_on_disk_unless_the_session_chooses_otherwise(spark, tmp_path):
+    _land(spark, str(tmp_path / "landing"), [[_rec(1, 0, 60, "q@a.gov.test", "10.0.0.1")]])
+    key = "spark.sql.streaming.stateStore.providerClass"
+    own = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    for name, chosen, ending in (("by_default", None, ".changelog"), ("chosen", own, ".delta")):
+        if chosen:
+            spark.conf.set(key, chosen)
+        out = str(tmp_path / name)
+        try:
+            jobs.drain(spark, jobs.ingest_records(spark, str(tmp_path / "landing"), out), out)
+            assert spark.conf.get(key, None) == chosen
+        finally:
+            spark.conf.unset(key)
+        kept = [f for _, _, files in os.walk(os.path.join(out, "_checkpoint", "state")) for f in files]
+        assert any(f.endswith(ending) for f in kept) and jobs.read_sink(spark, out).count() == 1
